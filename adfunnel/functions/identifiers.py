@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Whitespace removed from identifiers: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE_PATTERN = r"[ \t\n\x0B\f\r]+"
+
+
 def strip_whitespace(c: Column) -> Column:
     """Remove every whitespace character; NULL becomes ''."""
-    return F.coalesce(F.regexp_replace(c, r"\s+", ""), F.lit(""))
+    return F.coalesce(F.regexp_replace(c, WHITESPACE_PATTERN, ""), F.lit(""))
 
 
 def zero_pad(c: Column, width: int) -> Column:

@@ -45,9 +45,14 @@ class Warehouse:
         return f"{self.prefix}{layer}"
 
     def table(self, name: str) -> str:
-        """Qualified name of ``layer.table`` or of a bare table name from the layout."""
+        """Qualified name of ``layer.table`` or of a bare table name from the layout.
+
+        An already qualified name of this warehouse is returned unchanged.
+        """
         if "." in name:
             layer, short = name.split(".", 1)
+            if layer not in LAYERS and self.prefix and layer[len(self.prefix):] in LAYERS:
+                layer = layer[len(self.prefix):]
         else:
             matches = [key for key in TABLES if key.split(".", 1)[1] == name]
             if len(matches) != 1:
@@ -78,10 +83,19 @@ def create_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Wareho
             f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({table_ddl(name)}) "
             f"USING parquet PARTITIONED BY ({DAY}) LOCATION '{wh.location(layer, short)}'"
         )
-        spark.sql(f"ALTER TABLE {wh.table(name)} RECOVER PARTITIONS")
+        _recover_partitions(spark, wh.table(name))
     return wh
 
 
+def _recover_partitions(spark: SparkSession, table: str) -> None:
+    """Register day folders already on storage; a table with no folder yet has none."""
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except Exception as exc:
+        if "does not exist" not in str(exc) and "FileNotFound" not in str(exc):
+            raise
+
+
 def describe_warehouse(wh: Warehouse) -> DataFrame:
     """One row per declared table: layer, table, column count and stored day partitions."""
     rows = []
