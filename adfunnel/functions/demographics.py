@@ -101,7 +101,7 @@ def completed_years(birth: Column, on: Column) -> Column:
         (F.month(on) == F.month(birth)) & (F.dayofmonth(on) < F.dayofmonth(birth))
     )
     years = F.year(on) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)
-    return F.greatest(years, F.lit(0)).cast("int")
+    return F.when(birth.isNotNull() & on.isNotNull(), F.greatest(years, F.lit(0)).cast("int"))
 
 
 def add_exact_age(df: DataFrame, as_of=None, idcard: str = "idcard", out: str = "exact_age") -> DataFrame:

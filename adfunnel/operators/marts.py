@@ -125,12 +125,19 @@ def exposure_by_segment(exposures: DataFrame, audience: DataFrame) -> DataFrame:
     return _rate(joined).select(*K6, "exposure_count", "exposure_rates", DAY)
 
 
-def exposure_cube(exposures: DataFrame, customers: DataFrame, dims: Sequence[str] = tuple(K6)) -> DataFrame:
+def exposure_cube(
+    exposures: DataFrame,
+    customers: DataFrame,
+    dims: Sequence[str] = tuple(K6),
+    audience: DataFrame | None = None,
+) -> DataFrame:
     """Reach and rate over every subset of ``dims`` (strict age bands), per day.
 
     Only impressions whose day and K3 have a targeting audience count.  Each
     cell's rate divides by the matching :func:`audience_cube` cell, matched on
     ``grouping_id`` and NULL-safe dimensions; without one the rate is NULL.
+    ``audience`` may pass an already stored audience cube of the same days
+    and dimensions, which saves recomputing it from ``customers``.
     """
     dims = list(dims)
     audience_cells = customers.select(DAY, *K3).distinct()
@@ -142,7 +149,9 @@ def exposure_cube(exposures: DataFrame, customers: DataFrame, dims: Sequence[str
         F.count_distinct("device_num").alias("exposure_count"),
         F.grouping_id().alias("grouping_id"),
     )
-    audience = audience_cube(customers, dims).select(
+    if audience is None:
+        audience = audience_cube(customers, dims)
+    audience = audience.select(
         F.col(DAY).alias("__a_day"), F.col("grouping_id").alias("__a_gid"), F.col("user_count"),
         *[F.col(d).alias(f"__a_{d}") for d in dims],
     )

@@ -93,7 +93,9 @@ SUBJECTS: dict[str, dict[str, Builder]] = {
             _stored(wh, "dm_release.dm_customer_segments", days),
         ),
         "dm_release.dm_exposure_cube": lambda wh, days: marts.exposure_cube(
-            _stored(wh, "dw_release.dw_release_exposure", days), _stored(wh, "dw_release.dw_release_customer", days)
+            _stored(wh, "dw_release.dw_release_exposure", days),
+            _stored(wh, "dw_release.dw_release_customer", days),
+            audience=_stored(wh, "dm_release.dm_customer_cube", days),
         ),
     },
     "register_marts": {

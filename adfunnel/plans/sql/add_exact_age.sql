@@ -24,7 +24,7 @@ SELECT *, CASE WHEN regexp_full_match(card, '\d{17}[\dX]') THEN try_strptime(sub
 FROM born
 )
 SELECT release_session, idcard, age, bdp_day,
-       CAST(greatest(year(on_day) - year(birth)
+       CAST(CASE WHEN birth IS NOT NULL AND on_day IS NOT NULL THEN greatest(year(on_day) - year(birth)
             - CASE WHEN month(on_day) < month(birth) OR (month(on_day) = month(birth) AND day(on_day) < day(birth))
-                   THEN 1 ELSE 0 END, 0) AS INTEGER) AS exact_age
+                   THEN 1 ELSE 0 END, 0) END AS INTEGER) AS exact_age
 FROM dated
