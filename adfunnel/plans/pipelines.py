@@ -10,6 +10,7 @@ is idempotent and a multi-day run equals the union of single-day runs.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
@@ -114,14 +115,20 @@ def write_days(rows: DataFrame, table: str, days: Iterable[str]) -> list[str]:
     """Replace ``days`` of ``table`` with ``rows``; days without rows are cleared.
 
     The days actually written are observed during the write itself (a set of
-    at most ``len(days)`` strings), so the rows are computed only once.
+    at most ``len(days)`` strings), so the rows are computed only once.  Where
+    the observed metric cannot be read back (inside a streaming micro-batch),
+    the days are taken from a distinct-day query over the same rows instead.
     Returns the days that were cleared.
     """
     days = list(days)
-    seen = Observation(f"days_{abs(hash((table, tuple(days))))}")
+    seen = Observation(f"days_written_{uuid.uuid4().hex}")
     observed = rows.observe(seen, F.collect_set(F.col(DAY)).alias("days"))
     overwrite_partitions(observed, table)
-    written = set(seen.get.get("days") or [])
+    try:
+        written = set(seen.get.get("days") or [])
+    except Exception:
+        found = rows.select(DAY).distinct().limit(len(days) + 1).collect()
+        written = {r[0] for r in found}
     stray = written - set(days)
     if stray:
         raise ValueError(f"rows for {table} fall outside the requested days: {sorted(stray)[:5]}")
@@ -135,9 +142,16 @@ def backfill(wh: Warehouse, subject: str, begin: str, end: str) -> dict[str, lis
 
     Returns, per table, the days that became empty and were cleared.
     """
+    return backfill_days(wh, subject, days_between(begin, end))
+
+
+def backfill_days(wh: Warehouse, subject: str, days: Iterable[str]) -> dict[str, list[str]]:
+    """Recompute every table of ``subject`` for the given (not necessarily contiguous) days."""
     if subject not in SUBJECTS:
         raise KeyError(f"unknown subject {subject!r}; use one of {SUBJECT_ORDER}")
-    days = days_between(begin, end)
+    days = sorted(set(days))
+    for day in days:
+        days_between(day, day)
     cleared = {}
     for table, build in SUBJECTS[subject].items():
         cleared[table] = write_days(build(wh, days), wh.table(table), days)
