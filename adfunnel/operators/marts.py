@@ -66,10 +66,43 @@ def _per_device(rows: DataFrame, dims: Sequence[str], measure: str | None) -> Da
     A device repeats many times per cell; collapsing those repeats first means
     the cube's expansion and shuffle work on distinct (cell, device) pairs.
     """
-    aggs = [F.count(measure).alias("__n")] if measure else [F.lit(0).alias("__n")]
+    aggs = [F.count(measure).alias("__n")] if measure else [F.lit(0).cast("long").alias("__n")]
     return rows.groupBy(DAY, *dims, "device_num").agg(*aggs)
 
 
+def _distinct_cube(per_device: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Exact distinct devices (``__devices``) and summed ``__n`` over every subset of ``dims``.
+
+    Most devices fall in exactly one cell per day.  Such a device adds
+    exactly one to every rolled-up cell above it, so it is counted by a sum
+    and its id is dropped before the 64-way expansion; only devices seen in
+    several cells of a day (a shared or zeroed id, a device moving between
+    sources) keep their id and are counted distinct.  Partial aggregation
+    after the expansion then collapses the single-cell devices to one row
+    per cell and task, so the shuffle grows with the number of cells rather
+    than the number of devices, while every count stays exact.
+    """
+    dims = list(dims)
+    spread = (
+        per_device.where(F.col("device_num").isNotNull())
+        .groupBy(DAY, "device_num")
+        .agg(F.count(F.lit(1)).alias("__cells"))
+    )
+    tagged = per_device.join(spread, [DAY, "device_num"], "left")
+    single = F.col("__cells") == 1
+    keyed = tagged.select(
+        DAY, *dims,
+        F.when(single, F.lit(None).cast("string")).otherwise(F.col("device_num")).alias("device_num"),
+        F.when(single, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("__single"),
+        "__n",
+    )
+    return keyed.groupingSets(_grouping_sets(dims), DAY, *dims).agg(
+        (F.coalesce(F.sum("__single"), F.lit(0)) + F.count_distinct("device_num")).alias("__devices"),
+        F.sum("__n").cast("long").alias("__n"),
+        F.grouping_id().alias("grouping_id"),
+    )
+
+
 def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total: str = TOTAL_EVENTS) -> DataFrame:
     """Audience measures over every subset of ``dims`` (strict age bands), per day.
 
@@ -77,20 +110,13 @@ def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total:
     subtotal from a cell whose dimension is really NULL.
     """
     dims = list(dims)
+    _total(total)
     banded = customers.withColumn("age_range", age_band(F.col("age")))
-    if total == TOTAL_EVENTS:
-        base = _per_device(banded, dims, "release_session")
-        total_col = F.sum("__n").cast("long")
-    else:
-        _total(total)
-        base = _per_device(banded, dims, None)
-        total_col = F.count_distinct("device_num")
-    cube = base.groupingSets(_grouping_sets(dims), DAY, *dims).agg(
-        F.count_distinct("device_num").alias("user_count"),
-        total_col.alias("total_count"),
-        F.grouping_id().alias("grouping_id"),
+    cube = _distinct_cube(_per_device(banded, dims, "release_session"), dims)
+    total_col = F.col("__n") if total == TOTAL_EVENTS else F.col("__devices")
+    return cube.select(
+        *dims, F.col("__devices").alias("user_count"), total_col.alias("total_count"), "grouping_id", DAY
     )
-    return cube.select(*dims, "user_count", "total_count", "grouping_id", DAY)
 
 
 def attach_audience(facts: DataFrame, audience: DataFrame, keys: Sequence[str] = tuple(K3)) -> DataFrame:
@@ -145,9 +171,8 @@ def exposure_cube(
     # Collapse repeats per device before the semi join, so the join and the
     # cube's expansion both work on distinct (cell, device) pairs.
     base = _per_device(banded, dims, None).join(audience_cells, [DAY, *K3], "left_semi")
-    reach = base.groupingSets(_grouping_sets(dims), DAY, *dims).agg(
-        F.count_distinct("device_num").alias("exposure_count"),
-        F.grouping_id().alias("grouping_id"),
+    reach = _distinct_cube(base, dims).select(
+        *dims, DAY, "grouping_id", F.col("__devices").alias("exposure_count")
     )
     if audience is None:
         audience = audience_cube(customers, dims)

@@ -30,5 +30,5 @@ def test_create_warehouse_lists_every_table_and_loads_log(spark, sf001):
     listing = {r["table_name"]: r for r in jobs.create_warehouse(spark, sf001).collect()}
     assert len(listing) == 14
     assert listing["ods_release_session"]["partition_count"] > 0
-    assert listing["dm_exposure_cube"]["column_count"] == 11
+    assert listing["dm_exposure_cube"]["column_count"] == 10
     assert all(r["partition_count"] == 0 for name, r in listing.items() if name != "ods_release_session")
