@@ -5,7 +5,9 @@ NULL-keyed row to the same shuffle partition; on the raw log that is up to 2%
 of all rows in one task.  ``left_join_spread_nulls`` gives each NULL-keyed
 row a private, deterministic key that cannot match, so those rows spread over
 all partitions, and restores NULL afterwards.  Hot non-NULL keys are left to
-AQE's skew-join splitting, which the session enables.
+AQE's skew-join splitting, which the session enables.  Both sides of a
+session join grow with the log, so the join is always a shuffled sort-merge
+join and never a broadcast built from a size estimate.
 """
 
 from __future__ import annotations
@@ -39,5 +41,6 @@ def left_join_spread_nulls(
     own_key = F.col(key) if unmatched is None else F.when(~unmatched, F.col(key))
     keyed_left = left.withColumn(tmp, F.coalesce(own_key, stand_in))
     keyed_right = right.where(F.col(key).isNotNull()).withColumnRenamed(key, tmp)
-    joined = keyed_left.join(keyed_right, [day, tmp], "left")
+    # Both sides grow with the log, so neither is ever broadcast.
+    joined = keyed_left.join(keyed_right.hint("merge"), [day, tmp], "left")
     return joined.drop(tmp)

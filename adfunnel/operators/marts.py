@@ -88,7 +88,7 @@ def _distinct_cube(per_device: DataFrame, dims: Sequence[str]) -> DataFrame:
         .groupBy(DAY, "device_num")
         .agg(F.count(F.lit(1)).alias("__cells"))
     )
-    tagged = per_device.join(spread, [DAY, "device_num"], "left")
+    tagged = per_device.join(spread.hint("merge"), [DAY, "device_num"], "left")
     single = F.col("__cells") == 1
     keyed = tagged.select(
         DAY, *dims,
@@ -120,8 +120,17 @@ def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total:
 
 
 def attach_audience(facts: DataFrame, audience: DataFrame, keys: Sequence[str] = tuple(K3)) -> DataFrame:
-    """Inner join that adds ``user_count``; rows with a NULL key or no audience drop out."""
-    return facts.join(audience.select(DAY, *keys, "user_count"), [DAY, *keys], "inner")
+    """Inner join that adds ``user_count``; rows with a NULL key or no audience drop out.
+
+    A K3 audience has one row per day and source, channel and device type, a
+    size bounded by configuration, so AQE may broadcast it once its measured
+    size passes the threshold.  Finer audiences (with demographic keys) grow
+    with the data and are always joined by sort-merge.
+    """
+    side = audience.select(DAY, *keys, "user_count")
+    if set(keys) - set(K3):
+        side = side.hint("merge")
+    return facts.join(side, [DAY, *keys], "inner")
 
 
 def _reach(exposures: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -183,7 +192,8 @@ def exposure_cube(
     cond = (reach[DAY] == audience["__a_day"]) & (reach["grouping_id"] == audience["__a_gid"])
     for d in dims:
         cond = cond & reach[d].eqNullSafe(audience[f"__a_{d}"])
-    joined = reach.join(audience, cond, "left")
+    # The audience cube grows with the data, so it is joined by sort-merge, never broadcast.
+    joined = reach.join(audience.hint("merge"), cond, "left")
     return _rate(joined).select(*dims, "exposure_count", "exposure_rates", "grouping_id", DAY)
 
 

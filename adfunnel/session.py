@@ -3,7 +3,7 @@
 The jobs rely on the adaptive planner rather than fixed shuffle widths: AQE
 coalesces small shuffle partitions, splits skewed ones (a zeroed ad id holds a
 tenth of the log) and turns joins into broadcasts only after it has measured
-the smaller side at run time.
+the smaller side at run time; broadcasts from static estimates are off.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # No broadcast from static size estimates (compressed Parquet sizes say
+    # little about memory); AQE still broadcasts a side whose measured
+    # shuffle output is below its own threshold.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.ui.enabled": "false",
 }
 
