@@ -45,14 +45,14 @@ def _date_literal(as_of) -> Column:
 
 
 def as_of_year(as_of=None, day_col: str = DAY) -> Column:
-    """The reference year: ``as_of`` if given, else the year of the row's business day."""
+    """The year ages are taken against: ``as_of`` if given, else the year of the row's business day."""
     if as_of is None:
         return F.substring(F.col(day_col), 1, 4).try_cast("int")
     return _year_literal(as_of)
 
 
 def as_of_date(as_of=None, day_col: str = DAY) -> Column:
-    """The reference date: ``as_of`` if given, else the row's business day."""
+    """The date ages are taken against: ``as_of`` if given, else the row's business day."""
     if as_of is None:
         return F.try_to_date(F.col(day_col), "yyyyMMdd")
     return _date_literal(as_of)
