@@ -29,12 +29,15 @@ def private_warehouse(spark: SparkSession, root: str | None = None) -> W.Warehou
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[W.Warehouse, list[str]]:
-    """A private warehouse holding the raw log, and the full day range the log covers."""
+    """A private warehouse holding the raw log, and the full day range the log covers.
+
+    The day range comes from the stored partitions (catalog metadata), not
+    from another scan of the log.
+    """
     wh = private_warehouse(spark)
-    log = read_log(spark, data_dir)
-    pipelines.load_log(wh, log)
-    first, last = log.agg(F.min(DAY), F.max(DAY)).first()
-    return wh, ([] if first is None else pipelines.days_between(first, last))
+    pipelines.load_log(wh, read_log(spark, data_dir, spread=False))
+    days = W.stored_days(spark, wh.table(pipelines.ODS_LOG))
+    return wh, ([] if not days else pipelines.days_between(days[0], days[-1]))
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

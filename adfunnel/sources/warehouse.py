@@ -176,6 +176,12 @@ def replace_day(df: DataFrame, table: str, day: str) -> None:
         spark.catalog.dropTempView(view)
 
 
+def stored_days(spark: SparkSession, table: str) -> list[str]:
+    """The day partitions ``table`` holds, in order, read from the catalog."""
+    names = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return sorted(name.split("=", 1)[1] for name in names if name.startswith(f"{DAY}="))
+
+
 def clear_days(spark: SparkSession, table: str, days: Iterable[str]) -> None:
     """Remove the given day partitions of ``table`` if they exist."""
     for day in days:
