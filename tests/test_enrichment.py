@@ -159,8 +159,6 @@ def test_score_users(spark):
 def test_single_parse_payload_equals_key_by_key_reads(spark, sf001):
     keys = ["idcard", "area_code", "aid", "bidding_type", "bidding_price", "user_register", "ua"]
     log = spark.read.parquet(f"{sf001}/ods_release_session.parquet").select("exts")
-    fast = payload.flatten_payload(log, keys)
-    slow = log.select("exts", *[payload.payload_field(k).alias(f"s_{k}") for k in keys])
-    joined = fast.select("exts", *keys).join(slow, "exts")
-    differing = joined.where(" OR ".join(f"NOT ({k} <=> s_{k})" for k in keys))
+    both = payload.flatten_payload(log, keys).withColumns({f"s_{k}": payload.payload_field(k) for k in keys})
+    differing = both.where(" OR ".join(f"NOT ({k} <=> s_{k})" for k in keys))
     assert differing.count() == 0
