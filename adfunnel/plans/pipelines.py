@@ -22,6 +22,8 @@ from adfunnel.schemas import DAY
 from adfunnel.sources.warehouse import Warehouse, clear_days, overwrite_partitions, scan_table
 
 ODS_LOG = "ods_release.ods_release_session"
+# Order of rows within each stored day of the raw log: by stage, then session.
+ODS_CLUSTER = ["release_status", "release_session"]
 
 
 def days_between(begin: str, end: str) -> list[str]:
@@ -111,7 +113,7 @@ SUBJECT_ORDER = ["customer", "exposure", "show", "bidding", "register", "custome
                  "register_marts"]
 
 
-def write_days(rows: DataFrame, table: str, days: Iterable[str]) -> list[str]:
+def write_days(rows: DataFrame, table: str, days: Iterable[str], cluster_by: Iterable[str] = ()) -> list[str]:
     """Replace ``days`` of ``table`` with ``rows``; days without rows are cleared.
 
     The days actually written are observed during the write itself (a set of
@@ -123,7 +125,7 @@ def write_days(rows: DataFrame, table: str, days: Iterable[str]) -> list[str]:
     days = list(days)
     seen = Observation(f"days_written_{uuid.uuid4().hex}")
     observed = rows.observe(seen, F.collect_set(F.col(DAY)).alias("days"))
-    overwrite_partitions(observed, table)
+    overwrite_partitions(observed, table, cluster_by=list(cluster_by))
     try:
         written = set(seen.get.get("days") or [])
     except Exception:
@@ -173,8 +175,12 @@ def refresh_recent(wh: Warehouse, subject: str, day: str, lookback: int = 2) ->
 
 
 def load_log(wh: Warehouse, log: DataFrame) -> None:
-    """Store the raw log in the ODS layer, replacing the days it holds."""
-    overwrite_partitions(log, wh.table(ODS_LOG))
+    """Store the raw log in the ODS layer, replacing the days it holds.
+
+    Rows are clustered by funnel stage within each file, so every detail job,
+    which filters on one stage, skips the row groups of the other stages.
+    """
+    overwrite_partitions(log, wh.table(ODS_LOG), cluster_by=ODS_CLUSTER)
 
 
 DETAIL_STAGES: dict[str, Callable[[DataFrame], DataFrame]] = {

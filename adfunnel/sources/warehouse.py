@@ -146,16 +146,23 @@ def _by_name(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return df.select(*names)
 
 
-def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = True) -> None:
+def overwrite_partitions(
+    df: DataFrame, table: str, rebalance: bool = True, cluster_by: Sequence[str] = ()
+) -> None:
     """Replace the days present in ``df`` and keep all other days of ``table``.
 
     ``rebalance`` lets AQE size the write tasks per day, so a day is written
     as a few well-filled files however the rows were partitioned upstream.
+    ``cluster_by`` sorts each write task's rows by these columns (after the
+    day), so Parquet row-group statistics let later filters on them skip
+    most of a day's data.
     """
     spark = df.sparkSession
     rows = _by_name(spark, df, table)
     if rebalance:
         rows = rows.hint("rebalance", DAY)
+    if cluster_by:
+        rows = rows.sortWithinPartitions(DAY, *cluster_by)
     with _dynamic_overwrite(spark):
         rows.write.insertInto(table, overwrite=True)
 

@@ -34,7 +34,7 @@ def refresh_days(spark: SparkSession, wh: Warehouse, landing_dir: str, days: Seq
     if not days:
         return
     landed = spark.read.schema(LOG_SCHEMA).parquet(landing_dir).where(F.col(DAY).isin(days))
-    pipelines.write_days(landed, wh.table(pipelines.ODS_LOG), days)
+    pipelines.write_days(landed, wh.table(pipelines.ODS_LOG), days, cluster_by=pipelines.ODS_CLUSTER)
     for subject in subjects:
         pipelines.backfill_days(wh, subject, days)
 
