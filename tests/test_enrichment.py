@@ -162,3 +162,22 @@ def test_single_parse_payload_equals_key_by_key_reads(spark, sf001):
     both = payload.flatten_payload(log, keys).withColumns({f"s_{k}": payload.payload_field(k) for k in keys})
     differing = both.where(" OR ".join(f"NOT ({k} <=> s_{k})" for k in keys))
     assert differing.count() == 0
+
+
+def test_sql_functions_match_column_functions(spark):
+    from adfunnel.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    ages = spark.createDataFrame([(a,) for a in [None, 0, 1, 17, 18, 46, 100, 101]], "age int")
+    ages.createOrReplaceTempView("ages_under_test")
+    via_sql = [r[0] for r in spark.sql("SELECT getAgeRange(age) FROM ages_under_test").collect()]
+    via_col = [r[0] for r in ages.select(demographics.age_band(F.col("age"))).collect()]
+    assert via_sql == via_col
+    base = int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    times = spark.createDataFrame([(base + h * 3_600_000,) for h in range(24)] + [(0,), (None,)], "ct bigint")
+    times.createOrReplaceTempView("times_under_test")
+    via_sql = [r[0] for r in spark.sql("SELECT getTimeSegment(ct) FROM times_under_test").collect()]
+    via_col = [r[0] for r in eventtime.add_day_part(times).select("day_part").collect()]
+    assert via_sql == via_col
+    plan = spark.sql("SELECT getAgeRange(age) FROM ages_under_test")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
