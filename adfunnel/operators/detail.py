@@ -37,19 +37,27 @@ def stage_events(log: DataFrame, status: str, days: Iterable[str] | None = None)
     return log.where(cond)
 
 
-def _profiled_stage(log: DataFrame, status: str, as_of, days) -> DataFrame:
-    rows = flatten_payload(stage_events(log, status, days), PROFILE_PAYLOAD_KEYS)
+def _profiled_stage(log: DataFrame, status: str, as_of, days, single_parse: bool) -> DataFrame:
+    rows = flatten_payload(stage_events(log, status, days), PROFILE_PAYLOAD_KEYS, single_parse=single_parse)
     return add_demographics(rows, as_of).select(*HEAD, *PROFILE, "ct", DAY)
 
 
-def customer_detail(log: DataFrame, as_of=None, days: Iterable[str] | None = None) -> DataFrame:
-    """Targeting events (stage 01) with their payload profile, age and gender."""
-    return _profiled_stage(log, STATUS_TARGETED, as_of, days)
+def customer_detail(
+    log: DataFrame, as_of=None, days: Iterable[str] | None = None, single_parse: bool = False
+) -> DataFrame:
+    """Targeting events (stage 01) with their payload profile, age and gender.
+
+    Pass ``single_parse=True`` when every column is kept (storing the table);
+    leave it off when only a few profile columns feed a mart.
+    """
+    return _profiled_stage(log, STATUS_TARGETED, as_of, days, single_parse)
 
 
-def exposure_detail(log: DataFrame, as_of=None, days: Iterable[str] | None = None) -> DataFrame:
+def exposure_detail(
+    log: DataFrame, as_of=None, days: Iterable[str] | None = None, single_parse: bool = False
+) -> DataFrame:
     """Impressions (stage 03) with the profile carried in the impression's own payload."""
-    return _profiled_stage(log, STATUS_EXPOSURE, as_of, days)
+    return _profiled_stage(log, STATUS_EXPOSURE, as_of, days, single_parse)
 
 
 def show_detail(log: DataFrame, days: Iterable[str] | None = None) -> DataFrame:

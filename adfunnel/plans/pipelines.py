@@ -59,10 +59,10 @@ Builder = Callable[[Warehouse, list[str]], DataFrame]
 
 SUBJECTS: dict[str, dict[str, Builder]] = {
     "customer": {
-        "dw_release.dw_release_customer": lambda wh, days: detail.customer_detail(_log(wh, days)),
+        "dw_release.dw_release_customer": lambda wh, days: detail.customer_detail(_log(wh, days), single_parse=True),
     },
     "exposure": {
-        "dw_release.dw_release_exposure": lambda wh, days: detail.exposure_detail(_log(wh, days)),
+        "dw_release.dw_release_exposure": lambda wh, days: detail.exposure_detail(_log(wh, days), single_parse=True),
     },
     "show": {
         "dw_release.dw_release_show": lambda wh, days: detail.show_detail(_log(wh, days)),
@@ -184,8 +184,8 @@ def load_log(wh: Warehouse, log: DataFrame) -> None:
 
 
 DETAIL_STAGES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "dw_release.dw_release_customer": detail.customer_detail,
-    "dw_release.dw_release_exposure": detail.exposure_detail,
+    "dw_release.dw_release_customer": lambda log: detail.customer_detail(log, single_parse=True),
+    "dw_release.dw_release_exposure": lambda log: detail.exposure_detail(log, single_parse=True),
     "dw_release.dw_release_show": detail.show_detail,
     "dw_release.dw_release_bidding": bidding.bidding_detail_distinct,
     "dw_release.dw_release_register_data": detail.register_events,

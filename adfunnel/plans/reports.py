@@ -29,12 +29,12 @@ def reference_sql(name: str) -> str:
 
 def customer_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targeting events with profile, age and gender."""
-    return detail.customer_detail(read_log(spark, data_dir))
+    return detail.customer_detail(read_log(spark, data_dir), single_parse=True)
 
 
 def exposure_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions with the profile from their own payload."""
-    return detail.exposure_detail(read_log(spark, data_dir))
+    return detail.exposure_detail(read_log(spark, data_dir), single_parse=True)
 
 
 def show_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the bidding and profile payload keys as columns."""
     log = read_log(spark, data_dir)
     keys = list(dict.fromkeys(PROFILE_PAYLOAD_KEYS + BID_PAYLOAD_KEYS + ["user_register"]))
-    return payload.flatten_payload(log, keys).select("release_req_id", "release_status", *keys, DAY)
+    return payload.flatten_payload(log, keys, single_parse=True).select("release_req_id", "release_status", *keys, DAY)
 
 
 def add_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

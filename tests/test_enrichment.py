@@ -110,13 +110,15 @@ def test_stage_delay(spark):
 
 
 def test_payload_first_key_wins_and_bad_json_is_null(spark):
-    # Made-up payload texts, including malformed ones.
-    texts = ['{"aid":"a1","aid":"a2"}', '{bad', '{"aid":"x"', "null", "", "[]", None, '{"bidding_price":12.50}']
-    df = payload.flatten_payload(spark.createDataFrame([(t,) for t in texts], "exts string"),
-                                 ["aid", "bidding_price"])
-    got = [(r["aid"], r["bidding_price"]) for r in df.collect()]
-    assert got == [("a1", None), (None, None), (None, None), (None, None), (None, None), (None, None),
-                   (None, None), (None, "12.5")]
+    # Made-up payload texts, including malformed ones and an escaped repeat of a key.
+    texts = ['{"aid":"a1","aid":"a2"}', '{bad', '{"aid":"x"', "null", "", "[]", None, '{"bidding_price":12.50}',
+             '{"aid":"e1","\\u0061id":"e2"}']
+    expected = [("a1", None), (None, None), (None, None), (None, None), (None, None), (None, None),
+                (None, None), (None, "12.5"), ("e1", None)]
+    for single_parse in (False, True):
+        df = payload.flatten_payload(spark.createDataFrame([(t,) for t in texts], "exts string"),
+                                     ["aid", "bidding_price"], single_parse=single_parse)
+        assert [(r["aid"], r["bidding_price"]) for r in df.collect()] == expected
 
 
 def test_clean_identifiers(spark):
@@ -159,7 +161,9 @@ def test_score_users(spark):
 def test_single_parse_payload_equals_key_by_key_reads(spark, sf001):
     keys = ["idcard", "area_code", "aid", "bidding_type", "bidding_price", "user_register", "ua"]
     log = spark.read.parquet(f"{sf001}/ods_release_session.parquet").select("exts")
-    both = payload.flatten_payload(log, keys).withColumns({f"s_{k}": payload.payload_field(k) for k in keys})
+    both = payload.flatten_payload(log, keys, single_parse=True).withColumns(
+        {f"s_{k}": payload.payload_field(k) for k in keys}
+    )
     differing = both.where(" OR ".join(f"NOT ({k} <=> s_{k})" for k in keys))
     assert differing.count() == 0
 
