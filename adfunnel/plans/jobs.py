@@ -25,7 +25,7 @@ def private_warehouse(spark: SparkSession, root: str | None = None) -> W.Warehou
     """Declare a new warehouse in a fresh folder with a unique database prefix."""
     tag = uuid.uuid4().hex[:10]
     location = fresh_location(root or warehouse_root(spark), f"adfunnel-{tag}")
-    return W.create_warehouse(spark, location, prefix=f"w{tag}_")
+    return W.create_warehouse(spark, location, prefix=f"w{tag}_", recover=False)
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[W.Warehouse, list[str]]:

@@ -68,11 +68,12 @@ class Warehouse:
         return self.spark.read.table(self.table(name))
 
 
-def create_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
+def create_warehouse(spark: SparkSession, root: str, prefix: str = "", recover: bool = True) -> Warehouse:
     """Declare the three layers and every day-partitioned table of the layout.
 
-    Idempotent: existing databases and tables are kept, and partitions
-    already present on storage are registered.
+    Idempotent: existing databases and tables are kept, and with ``recover``
+    the day partitions already present on storage are registered (skip it
+    only for a root known to be new and empty).
     """
     wh = Warehouse(spark, root, prefix)
     for layer in LAYERS:
@@ -83,7 +84,8 @@ def create_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Wareho
             f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({table_ddl(name)}) "
             f"USING parquet PARTITIONED BY ({DAY}) LOCATION '{wh.location(layer, short)}'"
         )
-        _recover_partitions(spark, wh.table(name))
+        if recover:
+            _recover_partitions(spark, wh.table(name))
     return wh
 
 
