@@ -70,6 +70,48 @@ def _per_device(rows: DataFrame, dims: Sequence[str], measure: str | None) -> Da
     return rows.groupBy(DAY, *dims, "device_num").agg(*aggs)
 
 
+def _single_cell_keys(per_device: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Tag each (day, cell, device) row: single-cell devices lose their id and count 1 in ``__single``."""
+    spread = (
+        per_device.where(F.col("device_num").isNotNull())
+        .groupBy(DAY, *by, "device_num")
+        .agg(F.count(F.lit(1)).alias("__cells"))
+    )
+    tagged = per_device.join(spread.hint("merge"), [DAY, *by, "device_num"], "left")
+    single = F.col("__cells") == 1
+    return tagged.withColumns({
+        "device_num": F.when(single, F.lit(None).cast("string")).otherwise(F.col("device_num")),
+        "__single": F.when(single, F.lit(1)).otherwise(F.lit(0)).cast("long"),
+    }).drop("__cells")
+
+
+def _joint_cube(audience_rows: DataFrame, reach_rows: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Audience and reach distinct devices over every subset of ``dims`` from one expansion.
+
+    Both per-device inputs are tagged with a role and expanded together, so
+    the audience of each reach cell is known without joining two cubes.
+    The first aggregation keeps (role, device) in its key, which makes the
+    second a plain count; only cells with at least one reach row are kept.
+    """
+    dims = list(dims)
+    cols = [DAY, "__role", *dims, "device_num", "__single"]
+    both = _single_cell_keys(
+        audience_rows.withColumn("__role", F.lit("a")).unionByName(reach_rows.withColumn("__role", F.lit("e"))),
+        by=["__role"],
+    ).select(*cols)
+    sets = [[F.col("__role"), F.col("device_num"), *s] for s in _grouping_sets(dims)]
+    per_role = both.groupingSets(sets, DAY, "__role", "device_num", *dims).agg(
+        F.sum("__single").alias("__single"), F.grouping_id().alias("grouping_id")
+    )
+    is_a, is_e = F.col("__role") == "a", F.col("__role") == "e"
+    devices = F.col("__single") + F.when(F.col("device_num").isNotNull(), 1).otherwise(0)
+    return per_role.groupBy(DAY, "grouping_id", *dims).agg(
+        F.sum(F.when(is_a, devices).otherwise(0)).cast("long").alias("user_count"),
+        F.sum(F.when(is_e, devices).otherwise(0)).cast("long").alias("exposure_count"),
+        F.max(is_e).alias("__reached"),
+    ).where(F.col("__reached")).drop("__reached")
+
+
 def _distinct_cube(per_device: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Exact distinct devices (``__devices``) and summed ``__n`` over every subset of ``dims``.
 
@@ -83,19 +125,7 @@ def _distinct_cube(per_device: DataFrame, dims: Sequence[str]) -> DataFrame:
     than the number of devices, while every count stays exact.
     """
     dims = list(dims)
-    spread = (
-        per_device.where(F.col("device_num").isNotNull())
-        .groupBy(DAY, "device_num")
-        .agg(F.count(F.lit(1)).alias("__cells"))
-    )
-    tagged = per_device.join(spread.hint("merge"), [DAY, "device_num"], "left")
-    single = F.col("__cells") == 1
-    keyed = tagged.select(
-        DAY, *dims,
-        F.when(single, F.lit(None).cast("string")).otherwise(F.col("device_num")).alias("device_num"),
-        F.when(single, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("__single"),
-        "__n",
-    )
+    keyed = _single_cell_keys(per_device).select(DAY, *dims, "device_num", "__single", "__n")
     return keyed.groupingSets(_grouping_sets(dims), DAY, *dims).agg(
         (F.coalesce(F.sum("__single"), F.lit(0)) + F.count_distinct("device_num")).alias("__devices"),
         F.sum("__n").cast("long").alias("__n"),
@@ -180,11 +210,11 @@ def exposure_cube(
     # Collapse repeats per device before the semi join, so the join and the
     # cube's expansion both work on distinct (cell, device) pairs.
     base = _per_device(banded, dims, None).join(audience_cells, [DAY, *K3], "left_semi")
-    reach = _distinct_cube(base, dims).select(
-        *dims, DAY, "grouping_id", F.col("__devices").alias("exposure_count")
-    )
     if audience is None:
-        audience = audience_cube(customers, dims)
+        audience_rows = _per_device(customers.withColumn("age_range", age_band(F.col("age"))), dims, None)
+        joint = _joint_cube(audience_rows, base, dims)
+        return _rate(joint).select(*dims, "exposure_count", "exposure_rates", "grouping_id", DAY)
+    reach = _distinct_cube(base, dims).select(*dims, DAY, "grouping_id", F.col("__devices").alias("exposure_count"))
     audience = audience.select(
         F.col(DAY).alias("__a_day"), F.col("grouping_id").alias("__a_gid"), F.col("user_count"),
         *[F.col(d).alias(f"__a_{d}") for d in dims],
