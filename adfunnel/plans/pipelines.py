@@ -95,10 +95,11 @@ SUBJECTS: dict[str, dict[str, Builder]] = {
             _stored(wh, "dw_release.dw_release_exposure", days),
             _stored(wh, "dm_release.dm_customer_segments", days),
         ),
+        # Audience and reach come from one expansion of the stored detail, which
+        # is cheaper than joining the stored audience cube cell by cell.
         "dm_release.dm_exposure_cube": lambda wh, days: marts.exposure_cube(
             _stored(wh, "dw_release.dw_release_exposure", days),
             _stored(wh, "dw_release.dw_release_customer", days),
-            audience=_stored(wh, "dm_release.dm_customer_cube", days),
         ),
     },
     "register_marts": {

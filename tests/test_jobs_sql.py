@@ -32,3 +32,27 @@ def test_create_warehouse_lists_every_table_and_loads_log(spark, sf001):
     assert listing["ods_release_session"]["partition_count"] > 0
     assert listing["dm_exposure_cube"]["column_count"] == 10
     assert all(r["partition_count"] == 0 for name, r in listing.items() if name != "ods_release_session")
+
+
+def test_backfill_stores_every_table_as_computed_directly(spark, sf001):
+    wh, days = jobs.loaded_warehouse(spark, sf001)
+    from adfunnel.plans import pipelines
+
+    pipelines.backfill_all(wh, days[0], days[-1])
+    stored = {
+        "dw_release_customer": "customer_detail",
+        "dw_release_exposure": "exposure_detail",
+        "dw_release_show": "show_detail",
+        "dw_release_bidding": "bidding_detail_distinct",
+        "dw_release_register_data": "register_events",
+        "dw_release_register_users": "register_users",
+        "dm_customer_sources": "audience_by_source",
+        "dm_customer_segments": "audience_by_segment",
+        "dm_customer_cube": "audience_cube",
+        "dm_exposure_sources": "exposure_by_source",
+        "dm_exposure_segments": "exposure_by_segment",
+        "dm_exposure_cube": "exposure_cube",
+        "dm_register_users": "registrations_by_platform",
+    }
+    for table, sql_name in stored.items():
+        assert_same_rows(wh.read(table), sf001, reports.reference_sql(sql_name))
