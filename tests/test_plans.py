@@ -42,3 +42,25 @@ def test_day_filter_prunes_partitions(spark, scratch_root, sf001):
     W.overwrite_partitions(detail.customer_detail(read_log(spark, sf001)), table)
     plan = _plan(W.scan_table(spark, table, days=["20250601"]))
     assert "PartitionFilters: [isnotnull(bdp_day" in plan and "20250601" in plan.split("PartitionFilters", 1)[1]
+
+
+def test_null_session_rows_spread_over_join_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from adfunnel.operators.joins import left_join_spread_nulls
+
+    left = spark.range(2000).select(
+        F.lit("20240301").alias("bdp_day"), F.lit(None).cast("string").alias("release_session"),
+        F.col("id").cast("string").alias("release_req_id"),
+    )
+    right = spark.createDataFrame([("20240301", "s1", "x")], "bdp_day string, release_session string, v string")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_join_spread_nulls(left, right, "bdp_day", "release_session", ["release_req_id"])
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert sum(sizes) == 2000
+    assert max(sizes) < 2000 * 0.5  # no single task holds the NULL-keyed rows
+    assert joined.where(F.col("release_session").isNotNull() | F.col("v").isNotNull()).count() == 0
