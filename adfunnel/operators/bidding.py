@@ -70,12 +70,22 @@ def settle_auctions(bids: DataFrame, code: str = BID_TYPE_AUCTION) -> DataFrame:
     }).select(*BIDDING_COLUMNS)
 
 
-def settle_bids(bids: DataFrame, fixed_code: str = BID_TYPE_FIXED_PRICE, auction_code: str = BID_TYPE_AUCTION) -> DataFrame:
+def settle_bids(
+    bids: DataFrame,
+    fixed_code: str = BID_TYPE_FIXED_PRICE,
+    auction_code: str = BID_TYPE_AUCTION,
+    distinct: bool = False,
+) -> DataFrame:
     """Fixed-price and auction settlement in one join (the union of both rules).
 
     Fixed-price rows ride through the auction join with keys that cannot
     match, so the bidding slice is scanned twice (bids, notices) rather than
     three times, and every shuffle stays eligible for skew splitting.
+
+    With ``distinct`` the result has no repeated rows.  Repeats cannot change
+    a distinct result, so bids and notice prices are deduplicated (with
+    map-side partial aggregation) before the join: however many copies of a
+    bid and of its notice arrive, the join meets each distinct pair once.
     """
     is_fixed = F.col("bidding_type") == F.lit(fixed_code)
     is_auction = F.col("bidding_type") == F.lit(auction_code)
@@ -84,14 +94,19 @@ def settle_bids(bids: DataFrame, fixed_code: str = BID_TYPE_FIXED_PRICE, auction
     notices = bids.where(is_auction & (F.col("bidding_status") == F.lit(BID_STATUS_WIN_NOTICE))).select(
         DAY, SESSION, F.col("bidding_price").alias("__win_price")
     )
-    joined = left_join_spread_nulls(
-        left, notices, DAY, SESSION, ["release_req_id", "ct", "bidding_status"], unmatched=F.col("__fixed")
-    )
+    spread_by = ["release_req_id", "ct", "bidding_status"]
+    if distinct:
+        kept = [c for c in BIDDING_COLUMNS if c in left.columns] + ["__fixed"]
+        left = left.select(*kept).dropDuplicates()
+        notices = notices.dropDuplicates()
+        spread_by = ["ct", "device_num", "aid", "bidding_price"]
+    joined = left_join_spread_nulls(left, notices, DAY, SESSION, spread_by, unmatched=F.col("__fixed"))
     fixed, won = F.col("__fixed"), F.col("__win_price").isNotNull()
-    return joined.withColumns({
+    settled = joined.withColumns({
         "cost_price": F.when(fixed, F.col("bidding_price")).when(won, F.col("__win_price")).otherwise(F.lit("0")),
         "bidding_result": F.when(fixed | won, F.lit(BID_RESULT_WON)).otherwise(F.lit(BID_RESULT_LOST)),
     }).select(*BIDDING_COLUMNS)
+    return settled.distinct() if distinct else settled
 
 
 def bidding_detail(log: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
@@ -101,4 +116,4 @@ def bidding_detail(log: DataFrame, days: Iterable[str] | None = None) -> DataFra
 
 def bidding_detail_distinct(log: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
     """Settled bids with whole-row duplicates removed (the stored bidding table)."""
-    return bidding_detail(log, days).distinct()
+    return settle_bids(bid_events(log, days), distinct=True)

@@ -100,3 +100,11 @@ def test_register_users_take_phone_from_payload(spark):
     users = detail.register_users(detail.register_events(log)).collect()
     assert sorted(r["user_id"] or "" for r in users) == ["", "13800000001"]
     assert "ctime" in users[0].asDict()
+
+
+def test_copies_collapse_before_the_distinct_settlement(spark):
+    bid = _bid("hot", "RTB", "01", "10", release_req_id="b1")
+    notice = _bid("hot", "RTB", "02", "7", release_req_id="w1")
+    log = log_rows(spark, [bid] * 40 + [notice] * 40)
+    assert bidding.bidding_detail(log).count() == 1600  # every bid copy meets every notice copy
+    assert _outcomes(bidding.bidding_detail_distinct(log)) == [("hot", "7", "1")]
