@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import bidding, detail, marts
 from adfunnel.schemas import DAY
+from adfunnel.sources.jdbc import JdbcConnection, export_jdbc
 from adfunnel.sources.warehouse import Warehouse, clear_days, overwrite_partitions, scan_table
 
 ODS_LOG = "ods_release.ods_release_session"
@@ -184,6 +185,25 @@ def load_log(wh: Warehouse, log: DataFrame) -> None:
     overwrite_partitions(log, wh.table(ODS_LOG), cluster_by=ODS_CLUSTER)
 
 
+def publish_mart(
+    wh: Warehouse,
+    conn: JdbcConnection,
+    table: str,
+    days: Iterable[str] | None = None,
+    target: str | None = None,
+    mode: str = "append",
+    columns: list[str] | None = None,
+    connections: int = 8,
+) -> None:
+    """Export the stored rows of a mart (optionally some days, some columns) to a business database.
+
+    ``target`` defaults to the mart's table name.  Appending the same days twice stores
+    them twice, so publish each day once or use ``mode="overwrite"``.
+    """
+    rows = scan_table(wh.spark, wh.table(table), days=list(days) if days is not None else None)
+    export_jdbc(rows, conn, target or table.split(".")[-1], mode=mode, exprs=columns, connections=connections)
+
+
 DETAIL_STAGES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dw_release.dw_release_customer": lambda log: detail.customer_detail(log, single_parse=True),
     "dw_release.dw_release_exposure": lambda log: detail.exposure_detail(log, single_parse=True),
