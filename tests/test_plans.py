@@ -64,3 +64,19 @@ def test_null_session_rows_spread_over_join_partitions(spark):
     assert sum(sizes) == 2000
     assert max(sizes) < 2000 * 0.5  # no single task holds the NULL-keyed rows
     assert joined.where(F.col("release_session").isNotNull() | F.col("v").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("name", ["bidding_detail", "exposure_with_profile", "customer_exposure_trace",
+                                  "exposure_by_segment", "exposure_cube", "audience_cube"])
+def test_growing_joins_never_broadcast_even_under_a_large_threshold(spark, sf001, name):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(1 << 30))
+    try:
+        plan = _plan(getattr(reports, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    # The only join allowed to broadcast is the semi join on the day's K3 cells, a set bounded by
+    # configuration; every join whose sides grow with the data stays a sort-merge join.
+    broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert all("LeftSemi" in line for line in broadcasts)
