@@ -80,3 +80,17 @@ def test_growing_joins_never_broadcast_even_under_a_large_threshold(spark, sf001
     # configuration; every join whose sides grow with the data stays a sort-merge join.
     broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert all("LeftSemi" in line for line in broadcasts)
+
+
+def test_spread_only_applies_to_under_split_scans(spark, scratch_root):
+    from adfunnel.sources.inputs import spread_scan
+
+    many = f"{scratch_root}/many"
+    spark.range(4000).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
+    well_split = spark.read.parquet(many)
+    assert "RoundRobinPartitioning" not in _plan(spread_scan(well_split))
+    one = f"{scratch_root}/one"
+    spark.range(4000).coalesce(1).write.parquet(one)
+    single = spark.read.parquet(one)
+    assert "RoundRobinPartitioning" in _plan(spread_scan(single))
+    assert spread_scan(single).count() == 4000
