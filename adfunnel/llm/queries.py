@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import bpe, lines, phrases, simhash, toxicity
-from adfunnel.llm.storage import fold_of
+from adfunnel.llm import bpe, language, lines, phrases, simhash, tokenfiles, toxicity, vectors, warc
+from adfunnel.llm.storage import fold_of, shared_folder
 
 TOXIC_FROM = 0.7
 
@@ -53,3 +53,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: number and digest of its token ids, and the digest of the text decoded from them."""
     return bpe.round_trip_digests(_table(spark, data_dir, "documents"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, as read back from the token files: where its ids start, their number and checksum."""
+    files = tokenfiles.write_token_files(_table(spark, data_dir, "documents"), shared_folder(spark, "ids"))
+    return tokenfiles.read_token_files(files)
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, as read back from the archives: its payload's length and digest, and whether it revisits another page."""
+    return warc.read_bundles(warc.write_bundles(_table(spark, data_dir, "pages"), shared_folder(spark, "archives")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language, learned from four fifths of the labelled documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(fold_of("doc_id", 5) == 0, F.lit(False))
+    model = language.learn_languages(docs.where(~held_out))
+    return language.predict_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others lie at a cosine of 0.95 or more, and the group that these links form."""
+    found = vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
