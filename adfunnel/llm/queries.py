@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import bpe, language, lines, phrases, simhash, tokenfiles, toxicity, vectors, warc
+from adfunnel.llm import bpe, language, lines, maxent, phrases, simhash, tokenfiles, toxicity, vectors, warc
 from adfunnel.llm.storage import fold_of, shared_folder
 
 TOXIC_FROM = 0.7
@@ -80,3 +80,10 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: how many others lie at a cosine of 0.95 or more, and the group that these links form."""
     found = vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability by word counts and by the model, learned from six sevenths of the documents."""
+    held_out = F.coalesce(fold_of("doc_id", 7) == 2, F.lit(False))
+    scored = maxent.score_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), ~held_out)
+    return scored.withColumn("held_out", held_out)
