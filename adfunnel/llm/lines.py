@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.llm.storage import stored
+
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -49,7 +51,7 @@ def keep_bitmaps(
         .where(F.char_length("bare") >= min_chars)
         .select(F.xxhash64("bare").alias("h1"), F.xxhash64(F.lit(1), "bare").alias("h2"), "doc", "position", "body", "n_lines")
     )
-    ordered = hashed.repartitionByRange("h1", "h2", F.desc("doc")).sortWithinPartitions("h1", "h2", F.desc("doc"), "position")
+    ordered = stored(hashed, "lines").repartitionByRange("h1", "h2", F.desc("doc")).sortWithinPartitions("h1", "h2", F.desc("doc"), "position")
     repeated = (
         ordered.groupBy("h1", "h2", "doc").agg(F.count("*").alias("times"))
         .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper"))
