@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from adfunnel.schemas import DAY
 
-# The birth year is digits 7-10 of the first run of 14 ASCII digits.
-BIRTH_YEAR_PATTERN = r"(\d{6})(\d{4})(\d{4})"
-# The gender digit run is digits 15-18 of the first run of 18 ASCII digits.
-GENDER_PATTERN = r"(\d{6})(\d{8})(\d{4})"
-
 # Strict age bands (inclusive bounds): anything else, NULL included, is ''.
 STRICT_AGE_BANDS = [("1", 1, 17), ("2", 18, 25), ("3", 26, 35), ("4", 36, 45), ("5", 46, 100)]
 
@@ -58,20 +53,34 @@ def as_of_date(as_of=None, day_col: str = DAY) -> Column:
     return _date_literal(as_of)
 
 
+def _is_long_id(card: Column) -> Column:
+    return card.rlike(r"^\d{17}[\dX]\z")
+
+
+def _is_short_id(card: Column) -> Column:
+    return card.rlike(r"^\d{15}\z")
+
+
+def exact_birth_date(idcard: Column) -> Column:
+    """Birth date from an 18-character (yyyyMMdd) or 15-character (yyMMdd, 1900s) id."""
+    card = F.upper(F.trim(idcard))
+    return (
+        F.when(_is_long_id(card), F.try_to_date(F.substring(card, 7, 8), "yyyyMMdd"))
+        .when(_is_short_id(card), F.try_to_date(F.concat(F.lit("19"), F.substring(card, 7, 6)), "yyyyMMdd"))
+    )
+
+
 def id_age(idcard: Column, year: Column) -> Column:
-    """``year`` minus the birth-year digits of the id; NULL when no 14-digit run exists."""
-    birth_year = F.regexp_extract(idcard, BIRTH_YEAR_PATTERN, 2).try_cast("int")
-    return (year - birth_year).cast("int")
+    """``year`` minus the year of birth; NULL for an invalid id or a birth after ``year``."""
+    years = (year - F.year(exact_birth_date(idcard))).cast("int")
+    return F.when(years >= 0, years)
 
 
 def id_gender(idcard: Column) -> Column:
-    """Parity of the 18th digit, as '0' or '1'; NULL without an 18-digit run.
-
-    The 18th character of a real id is a check digit, so this column does not
-    describe a person's gender; it is kept because downstream marts group by it.
-    """
-    digits = F.regexp_extract(idcard, GENDER_PATTERN, 3).try_cast("int")
-    return (digits % 2).cast("string")
+    """Parity, as '0' or '1', of the last sequence digit: the 17th, or the 15th of a legacy id; else NULL."""
+    card = F.upper(F.trim(idcard))
+    digit = F.when(_is_long_id(card), F.substring(card, 17, 1)).when(_is_short_id(card), F.substring(card, 15, 1))
+    return (digit.cast("int") % 2).cast("string")
 
 
 def add_demographics(df: DataFrame, as_of=None, idcard: str = "idcard") -> DataFrame:
@@ -84,17 +93,6 @@ def add_demographics(df: DataFrame, as_of=None, idcard: str = "idcard") -> DataF
     return df.withColumns({"age": id_age(card, as_of_year(as_of)), "gender": id_gender(card)})
 
 
-def exact_birth_date(idcard: Column) -> Column:
-    """Birth date from an 18-character (yyyyMMdd) or 15-character (yyMMdd, 1900s) id."""
-    card = F.upper(F.trim(idcard))
-    long_id = card.rlike(r"^\d{17}[\dX]\z")
-    short_id = card.rlike(r"^\d{15}\z")
-    return (
-        F.when(long_id, F.try_to_date(F.substring(card, 7, 8), "yyyyMMdd"))
-        .when(short_id, F.try_to_date(F.concat(F.lit("19"), F.substring(card, 7, 6)), "yyyyMMdd"))
-    )
-
-
 def completed_years(birth: Column, on: Column) -> Column:
     """Whole years from ``birth`` to ``on``; never below 0, NULL if either is NULL."""
     before_birthday = (F.month(on) < F.month(birth)) | (

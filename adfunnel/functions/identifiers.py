@@ -19,7 +19,7 @@ def strip_whitespace(c: Column) -> Column:
 
 def zero_pad(c: Column, width: int) -> Column:
     """Left-pad an all-digit value with zeros to ``width``; never truncates."""
-    short = c.rlike(r"^[0-9]+$") & (F.length(c) < width)
+    short = c.rlike(r"^[0-9]+\z") & (F.length(c) < width)
     return F.when(short, F.concat(F.repeat(F.lit("0"), F.lit(width) - F.length(c)), c)).otherwise(c)
 
 

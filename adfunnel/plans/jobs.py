@@ -35,7 +35,7 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[W.Warehouse, l
     from another scan of the log.
     """
     wh = private_warehouse(spark)
-    pipelines.load_log(wh, read_log(spark, data_dir, spread=False))
+    pipelines.load_log(wh, read_log(spark, data_dir))
     days = W.stored_days(spark, wh.table(pipelines.ODS_LOG))
     return wh, ([] if not days else pipelines.days_between(days[0], days[-1]))
 

@@ -1,9 +1,12 @@
 WITH customers AS (
 SELECT release_session, release_status, device_num, device_type, sources, channels,
        json_extract_string(j, '$.idcard') AS idcard,
-       CAST(TRY_CAST(substr(bdp_day, 1, 4) AS INTEGER)
-            - TRY_CAST(regexp_extract(json_extract_string(j, '$.idcard'), '(\d{6})(\d{4})(\d{4})', 2) AS INTEGER) AS INTEGER) AS age,
-       CAST(TRY_CAST(regexp_extract(json_extract_string(j, '$.idcard'), '(\d{6})(\d{8})(\d{4})', 3) AS INTEGER) % 2 AS VARCHAR) AS gender,
+       CAST(nullif(greatest(TRY_CAST(substr(bdp_day, 1, 4) AS INTEGER) - year(CASE
+            WHEN regexp_full_match(upper(trim(json_extract_string(j, '$.idcard'))), '\d{17}[\dX]') THEN try_strptime(substr(trim(json_extract_string(j, '$.idcard')), 7, 8), '%Y%m%d')
+            WHEN regexp_full_match(trim(json_extract_string(j, '$.idcard')), '\d{15}') THEN try_strptime('19' || substr(trim(json_extract_string(j, '$.idcard')), 7, 6), '%Y%m%d')
+       END), -1), -1) AS INTEGER) AS age,
+       CAST(CAST(CASE WHEN regexp_full_match(upper(trim(json_extract_string(j, '$.idcard'))), '\d{17}[\dX]') THEN substr(trim(json_extract_string(j, '$.idcard')), 17, 1)
+            WHEN regexp_full_match(trim(json_extract_string(j, '$.idcard')), '\d{15}') THEN substr(trim(json_extract_string(j, '$.idcard')), 15, 1) END AS INTEGER) % 2 AS VARCHAR) AS gender,
        json_extract_string(j, '$.area_code') AS area_code,
        json_extract_string(j, '$.longitude') AS longitude,
        json_extract_string(j, '$.latitude') AS latitude,

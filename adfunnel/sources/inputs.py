@@ -21,25 +21,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large log arrives as many files and row groups, and its scan already
-    has far more splits than cores, so this returns it unchanged.  A small
-    input stored as one row group would otherwise run every parse and
-    filter in a single task; it is redistributed round-robin instead.
-    Filters and projections written later still move below the exchange.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
+def read_log(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw delivery log with its fixed schema (``bdp_day`` stays text).
 
-def read_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The raw delivery log with its fixed schema (``bdp_day`` stays text)."""
+    ``partitions`` deals the rows out anew, for a log stored in fewer row groups
+    than the cluster has cores.
+    """
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{LOG_TABLE}.parquet")
-    return spread_scan(log) if spread else log
+    return log.repartition(partitions) if partitions else log
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:

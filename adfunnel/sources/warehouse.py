@@ -170,10 +170,15 @@ def overwrite_partitions(
 
 
 def replace_day(df: DataFrame, table: str, day: str) -> None:
-    """Replace one day of ``table`` with ``df``'s rows (which must all be that day); empty clears it."""
+    """Replace one day of ``table`` with ``df``'s rows; an empty ``df`` clears the day.
+
+    Rows of another day, or of none, raise an error before anything is written.
+    """
     spark = df.sparkSession
+    if other := df.where(~F.col(DAY).eqNullSafe(day)).select(DAY).first():
+        raise ValueError(f"rows of day {other[0]} can't replace day {day}")
     data_cols = [c for c in spark.read.table(table).columns if c != DAY]
-    rows = _by_name(spark, df.where(F.col(DAY) == F.lit(day)), table).select(*data_cols)
+    rows = _by_name(spark, df, table).select(*data_cols)
     view = f"__replace_{abs(hash((table, day)))}"
     rows.createOrReplaceTempView(view)
     try:

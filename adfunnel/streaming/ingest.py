@@ -23,9 +23,6 @@ from adfunnel.sources.warehouse import Warehouse
 
 DETAIL_SUBJECTS = ("customer", "exposure", "show", "bidding", "register")
 
-# A micro-batch touches a handful of days; more than this means a wrong folder.
-MAX_DAYS_PER_BATCH = 400
-
 
 def refresh_days(spark: SparkSession, wh: Warehouse, landing_dir: str, days: Sequence[str],
                  subjects: Sequence[str] = DETAIL_SUBJECTS) -> None:
@@ -60,9 +57,7 @@ def start_log_ingest(
     landed = stream.parquet(landing_dir)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select(DAY).distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
-        if len(days) > MAX_DAYS_PER_BATCH:
-            raise ValueError(f"batch {batch_id} touches more than {MAX_DAYS_PER_BATCH} days")
+        days = [r[0] for r in batch.select(DAY).distinct().collect()]
         refresh_days(wh.spark, wh, landing_dir, [d for d in days if d is not None], subjects)
 
     writer = landed.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)

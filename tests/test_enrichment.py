@@ -16,11 +16,13 @@ def _ids(spark, ids, day="20240601"):
 def test_age_gender_and_bands_as_of_2024(spark):
     # Made-up id numbers covering the id shapes the log carries.
     cases = {
-        "000000199003071234": (34, "0", "3", "3"),
-        "00000019900307123X": (34, None, "3", "3"),
+        "000000199003071234": (34, "1", "3", "3"),
+        " 00000019900307122x": (34, "0", "3", "3"),
         "000000202401011235": (0, "1", "", "1"),
         "000000192301011235": (101, "1", "", "5"),
-        "000000900307123": (-6979, None, "", "1"),
+        "000000900307123": (34, "1", "3", "3"),
+        "000000203001011235": (None, "1", "", "5"),
+        "000000199013451225": (None, "0", "", "5"),
         "abc": (None, None, "", "5"),
         None: (None, None, "", "5"),
     }

@@ -26,7 +26,7 @@ def test_no_python_or_cartesian_operators(spark, sf001, name):
 
 
 def test_stage_filter_is_pushed_to_the_scan(spark, sf001):
-    plan = _plan(detail.customer_detail(read_log(spark, sf001, spread=False)))
+    plan = _plan(detail.customer_detail(read_log(spark, sf001)))
     assert "PushedFilters: [IsNotNull(release_status), EqualTo(release_status,01)]" in plan
 
 
@@ -82,15 +82,6 @@ def test_growing_joins_never_broadcast_even_under_a_large_threshold(spark, sf001
     assert all("LeftSemi" in line for line in broadcasts)
 
 
-def test_spread_only_applies_to_under_split_scans(spark, scratch_root):
-    from adfunnel.sources.inputs import spread_scan
-
-    many = f"{scratch_root}/many"
-    spark.range(4000).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(many)
-    well_split = spark.read.parquet(many)
-    assert "RoundRobinPartitioning" not in _plan(spread_scan(well_split))
-    one = f"{scratch_root}/one"
-    spark.range(4000).coalesce(1).write.parquet(one)
-    single = spark.read.parquet(one)
-    assert "RoundRobinPartitioning" in _plan(spread_scan(single))
-    assert spread_scan(single).count() == 4000
+def test_reading_the_log_deals_rows_out_only_when_asked(spark, sf001):
+    assert "RoundRobinPartitioning" not in _plan(read_log(spark, sf001))
+    assert "RoundRobinPartitioning" in _plan(read_log(spark, sf001, partitions=5))

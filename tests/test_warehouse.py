@@ -45,7 +45,12 @@ def test_overwrite_keeps_other_days(spark, wh):
 def test_replace_day_with_empty_rows_clears_it(spark, wh):
     table = wh.table("dw_release_customer")
     W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
-    W.replace_day(detail.customer_detail(_log(spark, {"20240301": ["x"]})), table, "20240302")
+    other = detail.customer_detail(_log(spark, {"20240301": ["x"]}))
+    before = spark.read.table(table).count()
+    with pytest.raises(ValueError, match="20240301"):
+        W.replace_day(other, table, "20240302")
+    assert spark.read.table(table).count() == before
+    W.replace_day(other.limit(0), table, "20240302")
     assert _days(wh.read(table)) == ["20240301"]
 
 
