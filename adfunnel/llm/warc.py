@@ -193,7 +193,7 @@ def read_bundles(records: DataFrame, key: str = "page_id") -> DataFrame:
 
     paths = records.select("path").distinct()
     return (
-        paths.repartition(max(1, paths.count()), "path")
+        paths.repartition(max(1, paths.count()))
         .mapInArrow(run, "page long, payload_bytes long, payload_digest string, record_type string, refers_to long")
         .withColumnRenamed("page", key)
     )
