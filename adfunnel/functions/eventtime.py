@@ -19,9 +19,18 @@ _EPOCH_NTZ_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _UNITS = ("YEAR", "QUARTER", "MONTH", "WEEK", "DAY", "HOUR", "MINUTE", "SECOND", "MILLISECOND")
 
 
-def millis_to_local(ms: Column, tz: str = "UTC") -> Column:
-    """Epoch milliseconds as a wall-clock ``timestamp_ntz`` in ``tz``."""
-    utc = F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ_SQL))
+# Epoch values below this are seconds: as milliseconds they would lie before March 1973.
+SECONDS_BELOW = 100_000_000_000
+
+
+def epoch_millis(ct: Column) -> Column:
+    """An epoch time in seconds or milliseconds as milliseconds, told apart by its size."""
+    return F.when(F.abs(ct) < SECONDS_BELOW, ct * 1000).otherwise(ct)
+
+
+def millis_to_local(ct: Column, tz: str = "UTC") -> Column:
+    """An epoch time in milliseconds or seconds as a wall-clock ``timestamp_ntz`` in ``tz``."""
+    utc = F.timestamp_add("MILLISECOND", epoch_millis(ct), F.expr(_EPOCH_NTZ_SQL))
     return utc if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
@@ -92,7 +101,7 @@ def flag_stage_delay(
     order_col: str = "stage_order",
     over_col: str = "over_limit",
 ) -> DataFrame:
-    """Compare two epoch-millisecond times of one funnel trace.
+    """Compare two epoch times, in seconds or milliseconds, of one funnel trace.
 
     ``stage_order`` is -1, 0 or 1 as ``start`` is before, equal to or after
     ``end``; ``over_limit`` says whether at least ``limit`` whole ``unit``s
@@ -103,6 +112,6 @@ def flag_stage_delay(
     s, e = F.col(start), F.col(end)
     elapsed = F.abs(F.timestamp_diff(unit.upper(), millis_to_local(s), millis_to_local(e)))
     return trace.withColumns({
-        order_col: F.signum(s - e).cast("int"),
+        order_col: F.signum(epoch_millis(s) - epoch_millis(e)).cast("int"),
         over_col: elapsed >= F.lit(limit),
     })

@@ -6,8 +6,8 @@ is called per row.
 
 * ``getAgeRange(age INT)``: the strict age band ('1' for 1-17 ... '5' for
   46-100, otherwise '').
-* ``getTimeSegment(ct BIGINT)``: the UTC day part of an epoch-millisecond
-  time ('0' for hours 0-6, '1' for 7-10, '2' for 11-13, '3' for 14-18, '4' for
+* ``getTimeSegment(ct BIGINT)``: the UTC day part of an epoch time in
+  milliseconds or seconds ('0' for hours 0-6, '1' for 7-10, '2' for 11-13, '3' for 14-18, '4' for
   19-23); '' when ``ct`` is not positive, NULL when it is NULL.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from adfunnel.functions.demographics import STRICT_AGE_BANDS
-from adfunnel.functions.eventtime import DAY_PARTS
+from adfunnel.functions.eventtime import DAY_PARTS, SECONDS_BELOW
 
 
 def _age_range_body() -> str:
@@ -25,7 +25,8 @@ def _age_range_body() -> str:
 
 
 def _time_segment_body() -> str:
-    hour = "hour(timestampadd(MILLISECOND, ct, TIMESTAMP_NTZ'1970-01-01 00:00:00'))"
+    millis = f"ct * IF(abs(ct) < {SECONDS_BELOW}, 1000, 1)"
+    hour = f"hour(timestampadd(MILLISECOND, {millis}, TIMESTAMP_NTZ'1970-01-01 00:00:00'))"
     cases = " ".join(f"WHEN {hour} BETWEEN {low} AND {high} THEN '{code}'" for code, low, high in DAY_PARTS)
     return f"CASE WHEN ct <= 0 THEN '' {cases} END"
 

@@ -17,8 +17,9 @@ SELECT release_session, release_status, device_num, device_type, sources, channe
        ct, bdp_day
 FROM (SELECT *, CASE WHEN json_valid(exts) THEN exts END AS j FROM ods_release_session WHERE release_status = '01') AS s
 )
-SELECT * , CAST(sign(c_ct - s_ct) AS INTEGER) AS stage_order,
-       abs(datediff('minute', make_timestamp(c_ct * 1000), make_timestamp(s_ct * 1000))) >= 30 AS over_limit
+SELECT * , CAST(sign(c_ct * CASE WHEN abs(c_ct) < 100000000000 THEN 1000 ELSE 1 END
+                 - s_ct * CASE WHEN abs(s_ct) < 100000000000 THEN 1000 ELSE 1 END) AS INTEGER) AS stage_order,
+       abs(datediff('minute', make_timestamp(c_ct * CASE WHEN abs(c_ct) < 100000000000 THEN 1000000 ELSE 1000 END), make_timestamp(s_ct * CASE WHEN abs(s_ct) < 100000000000 THEN 1000000 ELSE 1000 END))) >= 30 AS over_limit
 FROM (
 SELECT c.release_session, c.release_status AS c_status, s.device_num, s.device_type, s.sources, s.channels,
        c.idcard, c.ct AS c_ct, s.ct AS s_ct, c.bdp_day

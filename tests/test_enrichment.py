@@ -102,8 +102,10 @@ def test_normalize_epoch_millis_with_shift(spark):
 
 
 def test_stage_delay(spark):
+    noon = 1_748_779_200_000
     df = spark.createDataFrame(
-        [(0, 1_800_000), (1_800_000, 0), (5, 5), (0, 1_799_999), (None, 5)], "c_ct bigint, s_ct bigint"
+        [(noon, noon + 1_800_000), (noon + 1_800_000, noon), (noon, noon), (noon, noon + 1_799_999), (None, noon)],
+        "c_ct bigint, s_ct bigint",
     )
     rows = eventtime.flag_stage_delay(df, limit=30, unit="MINUTE").collect()
     assert [(r["stage_order"], r["over_limit"]) for r in rows] == [
@@ -187,3 +189,13 @@ def test_sql_functions_match_column_functions(spark):
     assert via_sql == via_col
     plan = spark.sql("SELECT getAgeRange(age) FROM ages_under_test")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_times_in_seconds_and_milliseconds_are_the_same_moment(spark):
+    from adfunnel.functions import eventtime
+
+    rows = spark.createDataFrame([(1748779200, 1748779200000), (1748779200000, 1748782800)], "c_ct long, s_ct long")
+    parts = rows.select(eventtime.day_part(F.col("c_ct")), eventtime.day_part(F.col("s_ct"))).collect()
+    assert [tuple(r) for r in parts] == [("2", "2"), ("2", "2")]
+    flags = eventtime.flag_stage_delay(rows).select("stage_order", "over_limit").collect()
+    assert [tuple(r) for r in flags] == [(0, False), (-1, True)]
