@@ -8,6 +8,7 @@ maximisation over the words of labelled texts.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -204,7 +205,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
     A text that is NULL or has no letter is ``und`` with score 0.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    name = f"{id(sent)}-{sent._path}"
+    name = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
