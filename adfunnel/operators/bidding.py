@@ -2,8 +2,9 @@
 
 A fixed-price (PMP) bid always wins at its own price.  An auction (RTB) bid
 wins when a win notice for the same session arrives in the same business
-day; the notice's clearing price becomes the cost.  Bid types are matched
-exactly, so variants such as ``rtb`` or ``RMP`` drop out.
+day; the notice's clearing price becomes the cost.  Where a session has several
+notices the latest one with a price counts, so a bid is charged once.  Bid types
+are matched exactly, so variants such as ``rtb`` or ``RMP`` drop out.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.functions.eventtime import epoch_millis
 from adfunnel.functions.payload import flatten_payload
 from adfunnel.operators.detail import stage_events
-from adfunnel.operators.joins import left_join_spread_nulls
+from adfunnel.operators.joins import left_join_spread_nulls, one_per_session
 from adfunnel.schemas import (
     BID_PAYLOAD_KEYS,
     BID_RESULT_LOST,
@@ -50,19 +52,24 @@ def settle_fixed_price(bids: DataFrame, code: str = BID_TYPE_FIXED_PRICE) -> Dat
     )
 
 
+def _clearing_prices(bids: DataFrame, code: str) -> DataFrame:
+    """The price of each session's latest win notice that has one; of equally late ones, the highest text."""
+    is_notice = (F.col("bidding_type") == F.lit(code)) & (F.col("bidding_status") == F.lit(BID_STATUS_WIN_NOTICE))
+    priced = bids.where(is_notice & F.col("bidding_price").isNotNull())
+    return one_per_session(priced, DAY, SESSION, epoch_millis(F.col("ct")), ["bidding_price"], ["__win_price"])
+
+
 def settle_auctions(bids: DataFrame, code: str = BID_TYPE_AUCTION) -> DataFrame:
-    """Auction bids joined to the same session's win notices of the same day.
+    """Auction bids, each with the clearing price of its session on the same day.
 
-    A notice with a price makes the bid won at that price; no notice, or a
-    notice without a price, leaves ``cost_price`` '0' and the result '0'.
-    Two notices for one bid give two rows.
+    A notice with a price makes the bid won at that price; no notice, or only
+    notices without a price, leave ``cost_price`` '0' and the result '0'.
     """
     auction = bids.where(F.col("bidding_type") == F.lit(code))
     placed = auction.where(F.col("bidding_status") == F.lit(BID_STATUS_BID))
-    notices = auction.where(F.col("bidding_status") == F.lit(BID_STATUS_WIN_NOTICE)).select(
-        DAY, SESSION, F.col("bidding_price").alias("__win_price")
+    joined = left_join_spread_nulls(
+        placed, _clearing_prices(bids, code), DAY, SESSION, ["release_req_id", "ct"]
     )
-    joined = left_join_spread_nulls(placed, notices, DAY, SESSION, ["release_req_id", "ct"])
     won = F.col("__win_price").isNotNull()
     return joined.withColumns({
         "cost_price": F.when(won, F.col("__win_price")).otherwise(F.lit("0")),
@@ -82,31 +89,25 @@ def settle_bids(
     match, so the bidding slice is scanned twice (bids, notices) rather than
     three times, and every shuffle stays eligible for skew splitting.
 
-    With ``distinct`` the result has no repeated rows.  Repeats cannot change
-    a distinct result, so bids and notice prices are deduplicated (with
-    map-side partial aggregation) before the join: however many copies of a
-    bid and of its notice arrive, the join meets each distinct pair once.
+    With ``distinct`` the result has no repeated rows: repeated bids are dropped
+    before the join, which adds one price at most to each.
     """
     is_fixed = F.col("bidding_type") == F.lit(fixed_code)
     is_auction = F.col("bidding_type") == F.lit(auction_code)
     left = bids.where(is_fixed | (is_auction & (F.col("bidding_status") == F.lit(BID_STATUS_BID))))
     left = left.withColumn("__fixed", is_fixed)
-    notices = bids.where(is_auction & (F.col("bidding_status") == F.lit(BID_STATUS_WIN_NOTICE))).select(
-        DAY, SESSION, F.col("bidding_price").alias("__win_price")
-    )
     spread_by = ["release_req_id", "ct", "bidding_status"]
     if distinct:
         kept = [c for c in BIDDING_COLUMNS if c in left.columns] + ["__fixed"]
         left = left.select(*kept).dropDuplicates()
-        notices = notices.dropDuplicates()
         spread_by = ["ct", "device_num", "aid", "bidding_price"]
-    joined = left_join_spread_nulls(left, notices, DAY, SESSION, spread_by, unmatched=F.col("__fixed"))
+    prices = _clearing_prices(bids, auction_code)
+    joined = left_join_spread_nulls(left, prices, DAY, SESSION, spread_by, unmatched=F.col("__fixed"))
     fixed, won = F.col("__fixed"), F.col("__win_price").isNotNull()
-    settled = joined.withColumns({
+    return joined.withColumns({
         "cost_price": F.when(fixed, F.col("bidding_price")).when(won, F.col("__win_price")).otherwise(F.lit("0")),
         "bidding_result": F.when(fixed | won, F.lit(BID_RESULT_WON)).otherwise(F.lit(BID_RESULT_LOST)),
     }).select(*BIDDING_COLUMNS)
-    return settled.distinct() if distinct else settled
 
 
 def bidding_detail(log: DataFrame, days: Iterable[str] | None = None) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.demographics import add_demographics
+from adfunnel.functions.eventtime import epoch_millis
 from adfunnel.functions.payload import flatten_payload, payload_field
-from adfunnel.operators.joins import left_join_spread_nulls
+from adfunnel.operators.joins import left_join_spread_nulls, one_per_session
 from adfunnel.schemas import (
     DAY,
     HEAD,
@@ -78,13 +79,13 @@ def register_users(events: DataFrame) -> DataFrame:
 
 
 def exposure_with_profile(log: DataFrame, customers: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
-    """Impressions joined to the same session's targeting rows for their profile.
+    """Impressions, each with the profile of its session's latest targeting on the same day.
 
     The ten profile columns come from customer detail and are NULL when the
-    session was never targeted that day; a session targeted twice gives two rows.
+    session was never targeted that day.
     """
     shows = stage_events(log, STATUS_EXPOSURE, days).select("release_req_id", *HEAD, "ct", DAY)
-    profiles = customers.select(DAY, SESSION, *PROFILE)
+    profiles = one_per_session(customers, DAY, SESSION, epoch_millis(F.col("ct")), PROFILE)
     joined = left_join_spread_nulls(shows, profiles, DAY, SESSION, ["release_req_id", "ct"])
     return joined.select(*HEAD, *PROFILE, "ct", DAY)
 
@@ -96,7 +97,7 @@ TRACE_COLUMNS = [
 
 
 def customer_exposure_trace(customers: DataFrame, shows: DataFrame) -> DataFrame:
-    """Targeting events with the same session's impressions and both times.
+    """Targeting events, each with its session's first impression on the same day and both times.
 
     Device columns come from the impression, so they are NULL for sessions
     that were never shown; ``c_ct`` and ``s_ct`` are the two event times.
@@ -105,6 +106,9 @@ def customer_exposure_trace(customers: DataFrame, shows: DataFrame) -> DataFrame
         SESSION, F.col("release_status").alias("c_status"), "idcard", F.col("ct").alias("c_ct"), DAY,
         F.col("device_num").alias("__c_device"),
     )
-    right = shows.select(DAY, SESSION, "device_num", "device_type", "sources", "channels", F.col("ct").alias("s_ct"))
+    shown = ["device_num", "device_type", "sources", "channels"]
+    right = one_per_session(
+        shows, DAY, SESSION, -epoch_millis(F.col("ct")), [*shown, "ct"], [*shown, "s_ct"]
+    )
     joined = left_join_spread_nulls(left, right, DAY, SESSION, ["c_ct", "__c_device", "idcard"])
     return joined.select(*TRACE_COLUMNS)

@@ -17,6 +17,9 @@ SELECT b.release_session, b.release_status, b.device_num, b.device_type, b.sourc
        b.aid, b.ct, b.bdp_day
 FROM bids b
 LEFT JOIN (SELECT bdp_day, release_session, bidding_price FROM bids
-           WHERE bidding_type = 'RTB' AND bidding_status = '02') w
+           WHERE bidding_type = 'RTB' AND bidding_status = '02' AND bidding_price IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY bdp_day, release_session
+                                      ORDER BY ct * CASE WHEN abs(ct) < 100000000000 THEN 1000 ELSE 1 END DESC NULLS LAST,
+                                               bidding_price DESC) = 1) w
   ON b.bdp_day = w.bdp_day AND b.release_session = w.release_session
 WHERE b.bidding_type = 'RTB' AND b.bidding_status = '01'

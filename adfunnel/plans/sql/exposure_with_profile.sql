@@ -21,4 +21,11 @@ SELECT s.release_session, s.release_status, s.device_num, s.device_type, s.sourc
        c.idcard, c.age, c.gender, c.area_code, c.longitude, c.latitude, c.matter_id, c.model_code,
        c.model_version, c.aid, s.ct, s.bdp_day
 FROM (SELECT * FROM ods_release_session WHERE release_status = '03') s
-LEFT JOIN customers c ON s.bdp_day = c.bdp_day AND s.release_session = c.release_session
+LEFT JOIN (SELECT * FROM customers
+           QUALIFY row_number() OVER (PARTITION BY bdp_day, release_session
+                                      ORDER BY ct * CASE WHEN abs(ct) < 100000000000 THEN 1000 ELSE 1 END DESC NULLS LAST,
+                                               idcard DESC NULLS LAST, area_code DESC NULLS LAST,
+                                               longitude DESC NULLS LAST, latitude DESC NULLS LAST,
+                                               matter_id DESC NULLS LAST, model_code DESC NULLS LAST,
+                                               model_version DESC NULLS LAST, aid DESC NULLS LAST) = 1) c
+  ON s.bdp_day = c.bdp_day AND s.release_session = c.release_session

@@ -23,6 +23,9 @@ def _settlement_log(spark):
         _bid("zero", "RTB", "01", "10"), _bid("zero", "RTB", "02", "0"),
         _bid("twice", "RTB", "01", "10"), _bid("twice", "RTB", "02", "7"), _bid("twice", "RTB", "02", "7"),
         _bid("two", "RTB", "01", "10"), _bid("two", "RTB", "02", "7"), _bid("two", "RTB", "02", "8"),
+        # The later notice counts, though its time is in seconds and the other's in milliseconds.
+        _bid("later", "RTB", "01", "10"), _bid("later", "RTB", "02", "9", ct=1709251200000),
+        _bid("later", "RTB", "02", "6", ct=1709251300), _bid("later", "RTB", "02", ct=1709251400),
         _bid("late", "RTB", "01", "10"), _bid("late", "RTB", "02", "7", day="20240302"),
         _bid(None, "RTB", "01", "10"), _bid(None, "RTB", "02", "7"),
         _bid("winonly", "RTB", "02", "7"),
@@ -39,16 +42,15 @@ def test_settlement_rules(spark):
     u1 = bidding.bidding_detail(_settlement_log(spark))
     assert _outcomes(u1) == sorted([
         ("pmp1", "5", "1"), ("pmp2", "5", "1"), ("won", "7", "1"), ("lost", "0", "0"), ("noprice", "0", "0"),
-        ("zero", "0", "1"), ("twice", "7", "1"), ("twice", "7", "1"), ("two", "7", "1"), ("two", "8", "1"),
+        ("zero", "0", "1"), ("twice", "7", "1"), ("two", "8", "1"), ("later", "6", "1"),
         ("late", "0", "0"), ("-", "0", "0"),
     ])
 
 
 def test_distinct_settlement_drops_whole_row_repeats(spark):
-    u2 = bidding.bidding_detail_distinct(_settlement_log(spark))
-    outcomes = _outcomes(u2)
-    assert outcomes.count(("twice", "7", "1")) == 1
-    assert outcomes.count(("two", "7", "1")) == 1 and outcomes.count(("two", "8", "1")) == 1
+    log = _settlement_log(spark)
+    u1, u2 = bidding.bidding_detail(log), bidding.bidding_detail_distinct(log.unionByName(log))
+    assert _outcomes(u2) == _outcomes(u1.distinct())
 
 
 def test_fused_settlement_equals_union_of_rules(spark):
@@ -74,7 +76,7 @@ def test_detail_columns_and_no_deduplication(spark):
     by_session = {}
     for r in joined:
         by_session.setdefault(r["release_session"], []).append(r)
-    assert len(by_session["a"]) == 2  # targeted twice, so two rows
+    assert len(by_session["a"]) == 1 and by_session["a"][0]["age"] == 34  # targeted twice, shown once
     assert by_session["b"][0]["idcard"] is None
     assert by_session[None][0]["idcard"] is None
 
@@ -82,7 +84,9 @@ def test_detail_columns_and_no_deduplication(spark):
 def test_trace_keeps_unshown_targets(spark):
     log = log_rows(spark, [
         {"release_session": "a", "release_status": "01", "ct": 100},
+        {"release_session": "a", "release_status": "03", "ct": 300, "device_num": "AGAIN"},
         {"release_session": "a", "release_status": "03", "ct": 200, "device_num": "SHOWN"},
+        {"release_session": "a", "release_status": "03", "ct": None, "device_num": "UNTIMED"},
         {"release_session": "b", "release_status": "01", "ct": 300},
     ])
     trace = detail.customer_exposure_trace(detail.customer_detail(log), detail.show_detail(log))
@@ -102,9 +106,9 @@ def test_register_users_take_phone_from_payload(spark):
     assert "ctime" in users[0].asDict()
 
 
-def test_copies_collapse_before_the_distinct_settlement(spark):
+def test_copies_of_bids_and_notices_do_not_multiply(spark):
     bid = _bid("hot", "RTB", "01", "10", release_req_id="b1")
     notice = _bid("hot", "RTB", "02", "7", release_req_id="w1")
     log = log_rows(spark, [bid] * 40 + [notice] * 40)
-    assert bidding.bidding_detail(log).count() == 1600  # every bid copy meets every notice copy
+    assert _outcomes(bidding.bidding_detail(log)) == [("hot", "7", "1")] * 40
     assert _outcomes(bidding.bidding_detail_distinct(log)) == [("hot", "7", "1")]

@@ -10,6 +10,7 @@ from adfunnel.operators import detail
 from adfunnel.plans import reports
 from adfunnel.sources import warehouse as W
 from adfunnel.sources.inputs import read_log
+from rows import log_rows
 
 REPORTS = sorted(p.stem for p in reports.SQL_DIR.glob("*.sql") if hasattr(reports, p.stem))
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")
@@ -66,6 +67,27 @@ def test_null_session_rows_spread_over_join_partitions(spark):
     assert joined.where(F.col("release_session").isNotNull() | F.col("v").isNotNull()).count() == 0
 
 
+def test_hot_session_is_split_over_tasks(spark):
+    hot = [{"release_session": "hot", "release_status": "03", "device_num": f"{i * 7919:x}"} for i in range(8000)]
+    others = [{"release_session": f"s{i}", "release_status": s} for i in range(200) for s in ("01", "03")]
+    log = log_rows(spark, hot + others).repartition(8)
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = detail.exposure_with_profile(log, detail.customer_detail(log))
+        joined.collect()
+        plan = _plan(joined)
+    finally:
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true)" in plan
+
+
 @pytest.mark.parametrize("name", ["bidding_detail", "exposure_with_profile", "customer_exposure_trace",
                                   "exposure_by_segment", "exposure_cube", "audience_cube"])
 def test_growing_joins_never_broadcast_even_under_a_large_threshold(spark, sf001, name):
