@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.demographics import age_band, age_band_open
-from adfunnel.schemas import DAY, K3, K6
+from adfunnel.schemas import DAY, FUNNEL_STEPS, K3, K6
 
 TOTAL_EVENTS = "events"
 TOTAL_DEVICES = "devices"
@@ -227,6 +227,27 @@ def exposure_cube(
     return _rate(joined).select(*dims, "exposure_count", "exposure_rates", "grouping_id", DAY)
 
 
+def funnel_by_source(log: DataFrame) -> DataFrame:
+    """Per day and source: distinct devices at each funnel step, and each step's share of the one before.
+
+    Every step counts its own devices, whether or not they were seen at an earlier
+    step, so a rate can exceed 1; it is NULL where the step before has no device.
+    """
+    steps = list(FUNNEL_STEPS)
+    reached = [F.max((F.col("release_status") == code).cast("long")).alias(step) for step, code in FUNNEL_STEPS.items()]
+    devices = (
+        log.where(F.col("release_status").isin(list(FUNNEL_STEPS.values())) & F.col("device_num").isNotNull())
+        .groupBy(DAY, "sources", "device_num").agg(*reached)
+        .groupBy(DAY, "sources").agg(*[F.sum(step).alias(f"{step}_devices") for step in steps])
+    )
+    rates = [
+        F.try_divide(F.col(f"{step}_devices").cast("double"), F.col(f"{before}_devices").cast("double"))
+        .alias(f"{step}_rate")
+        for before, step in zip(steps, steps[1:])
+    ]
+    return devices.select("sources", *[f"{step}_devices" for step in steps], *rates, DAY)
+
+
 # Platform label of each known device_type code; any other code is 'other'.
 PLATFORM_LABELS = {"1": "android", "2": "iOS"}
 

@@ -1,133 +1,117 @@
 """Warehouse jobs over the raw inputs: each takes ``(spark, data_dir)``, writes, and returns what it stored.
 
-Each call declares a new, private warehouse (its own folder under the
-session's warehouse location and its own database prefix), loads the raw log
-into it, runs the job over every day the log holds, and returns the stored
-table read back.  The returned rows therefore show what the write kept.
+All jobs share one warehouse with fixed database and table names, in the folder
+that the session names in ``spark.sql.warehouse.dir``.  The first job over a log
+stores it in the raw layer; later ones read it from there, whichever job they are.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.operators import bidding, conform, detail
+from adfunnel.operators import bidding, detail
 from adfunnel.plans import pipelines
-from adfunnel.schemas import DAY
-from adfunnel.session import fresh_location, warehouse_root
+from adfunnel.schemas import DAY, STATUS_TARGETED
+from adfunnel.session import warehouse_root
 from adfunnel.sources import warehouse as W
 from adfunnel.sources.inputs import read_log, read_users
 
 
-def private_warehouse(spark: SparkSession, root: str | None = None) -> W.Warehouse:
-    """Declare a new warehouse in a fresh folder with a unique database prefix."""
-    tag = uuid.uuid4().hex[:10]
-    location = fresh_location(root or warehouse_root(spark), f"adfunnel-{tag}")
-    return W.create_warehouse(spark, location, prefix=f"w{tag}_", recover=False)
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[W.Warehouse, list[str]]:
-    """A private warehouse holding the raw log, and the full day range the log covers.
-
-    The day range comes from the stored partitions (catalog metadata), not
-    from another scan of the log.
-    """
-    wh = private_warehouse(spark)
-    pipelines.load_log(wh, read_log(spark, data_dir))
-    days = W.stored_days(spark, wh.table(pipelines.ODS_LOG))
-    return wh, ([] if not days else pipelines.days_between(days[0], days[-1]))
+def shared_warehouse(spark: SparkSession, data_dir: str) -> tuple[W.Warehouse, list[str]]:
+    """The warehouse with the log of ``data_dir`` in its raw layer, and every day from the log's first to its last."""
+    wh = W.create_warehouse(spark, warehouse_root(spark))
+    return wh, pipelines.load_landed_log(wh, read_log(spark, data_dir))
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare all layers and tables, load the raw log, and list the tables with their stored days."""
-    wh, _ = loaded_warehouse(spark, data_dir)
+    wh, _ = shared_warehouse(spark, data_dir)
     return W.describe_warehouse(wh)
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every subject over the log's whole day range; return the stored exposure-by-source mart."""
-    wh, days = loaded_warehouse(spark, data_dir)
+    wh, days = shared_warehouse(spark, data_dir)
     if days:
         pipelines.backfill_all(wh, days[0], days[-1])
-    return wh.read("dm_release.dm_exposure_sources")
+    return W.scan_table(spark, wh.table("funnel_mart.exposure_by_source"), days=days)
 
 
 def refresh_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the customer subjects, then refresh the last three days; return the stored audience mart."""
-    wh, days = loaded_warehouse(spark, data_dir)
+    """Recompute the customer subjects for the log's last three days; return those days of the audience mart."""
+    wh, days = shared_warehouse(spark, data_dir)
     if days:
-        pipelines.backfill(wh, "customer", days[0], days[-1])
-        pipelines.backfill(wh, "customer_marts", days[0], days[-1])
         pipelines.refresh_recent(wh, "customer", days[-1], lookback=2)
         pipelines.refresh_recent(wh, "customer_marts", days[-1], lookback=2)
-    return wh.read("dm_release.dm_customer_sources")
+    return W.scan_table(spark, wh.table("funnel_mart.audience_by_source"), days=days[-3:])
 
 
 def split_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every detail table from one cached read of the log; return rows stored per table and day."""
-    wh, days = loaded_warehouse(spark, data_dir)
+    """Write every detail table from the stored log; return rows stored per table and day."""
+    wh, days = shared_warehouse(spark, data_dir)
     pipelines.split_stages(wh, days)
-    counts = None
-    for table in [*pipelines.DETAIL_STAGES, "dw_release.dw_release_register_users"]:
-        short = table.split(".", 1)[1]
-        part = wh.read(table).groupBy(DAY).agg(F.count(F.lit(1)).alias("row_count"))
-        part = part.select(F.lit(short).alias("table_name"), DAY, "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    counts = [
+        W.scan_table(spark, wh.table(table), days=days).groupBy(DAY).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(table.split(".")[1]).alias("table_name"), DAY, "row_count")
+        for subject in pipelines.DETAIL_SUBJECTS for table in pipelines.SUBJECTS[subject]
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store customer detail, overwrite every day with a recomputation, and read it back (idempotent)."""
-    wh, _ = loaded_warehouse(spark, data_dir)
-    table = wh.table("dw_release.dw_release_customer")
-    log = wh.read(pipelines.ODS_LOG)
-    W.overwrite_partitions(detail.customer_detail(log), table)
-    W.overwrite_partitions(detail.customer_detail(wh.read(pipelines.ODS_LOG)), table)
-    return wh.read(table)
+    """Store customer detail, replacing the days that the log holds, and read them back."""
+    wh, days = shared_warehouse(spark, data_dir)
+    table = wh.table("funnel_detail.customers")
+    W.clear_days(spark, table, days)
+    W.overwrite_partitions(detail.customer_detail(_raw(wh, days), single_parse=True), table)
+    return W.scan_table(spark, table, days=days)
 
 
 def replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store bidding detail, replace its first and last days one by one, and read it back."""
-    wh, days = loaded_warehouse(spark, data_dir)
-    table = wh.table("dw_release.dw_release_bidding")
-    W.overwrite_partitions(bidding.bidding_detail_distinct(wh.read(pipelines.ODS_LOG)), table)
-    for day in {days[0], days[-1]} if days else ():
-        W.replace_day(bidding.bidding_detail_distinct(wh.read(pipelines.ODS_LOG), days=[day]), table, day)
-    return wh.read(table)
+    """Store settled bids, then replace the log's last day alone, and read all days back."""
+    wh, days = shared_warehouse(spark, data_dir)
+    pipelines.backfill_days(wh, "bidding", days)
+    table = wh.table("funnel_detail.bids")
+    for day in days[-1:]:
+        W.replace_day(bidding.bidding_detail_distinct(_raw(wh, [day])), table, day)
+    return W.scan_table(spark, table, days=days)
 
 
 def append_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append registered users to an empty table and read them back."""
-    wh, _ = loaded_warehouse(spark, data_dir)
-    table = wh.table("dw_release.dw_release_register_users")
-    W.append_partitions(detail.register_users(wh.read(pipelines.ODS_LOG)), table)
-    return wh.read(table)
+    """Append registered users to days emptied before, and read them back."""
+    wh, days = shared_warehouse(spark, data_dir)
+    table = wh.table("funnel_detail.registered_users")
+    W.clear_days(spark, table, days)
+    W.append_partitions(detail.register_users(_raw(wh, days)), table)
+    return W.scan_table(spark, table, days=days)
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store customer detail, then scan it projected to session, device, age and day."""
-    wh, days = loaded_warehouse(spark, data_dir)
-    table = wh.table("dw_release.dw_release_customer")
-    W.overwrite_partitions(detail.customer_detail(wh.read(pipelines.ODS_LOG)), table)
-    return W.scan_table(spark, table, days=days, exprs=["release_session", "device_num", "age", DAY])
+    """Targeting events of the stored log, projected to session, device, source and day."""
+    wh, days = shared_warehouse(spark, data_dir)
+    return W.scan_table(
+        spark, wh.table(pipelines.RAW_LOG), days=days, where=F.col("release_status") == STATUS_TARGETED,
+        exprs=["release_session", "device_num", "sources", DAY],
+    )
 
 
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store customer detail as two files per day and read it back."""
-    wh, _ = loaded_warehouse(spark, data_dir)
-    table = wh.table("dw_release.dw_release_customer")
-    rows = conform.compact_partitions(detail.customer_detail(wh.read(pipelines.ODS_LOG)), files_per_day=2)
-    W.overwrite_partitions(rows, table, rebalance=False)
-    return wh.read(table)
+    """Rewrite the stored log's days as files of Spark's advised size, and read them back."""
+    wh, days = shared_warehouse(spark, data_dir)
+    W.overwrite_partitions(_raw(wh, days), wh.table(pipelines.RAW_LOG), cluster_by=pipelines.RAW_CLUSTER)
+    return _raw(wh, days)
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the registered-user table as an unpartitioned snapshot, twice, and read it back."""
-    wh = private_warehouse(spark)
-    target = f"{wh.database('ods_release')}.shop_user_snapshot"
-    path = wh.location("ods_release", "shop_user_snapshot")
-    for _ in range(2):
-        W.snapshot_table(read_users(spark, data_dir), target, mode="overwrite", files=2, path=path)
+    """Store the registered-user table as an unpartitioned snapshot, replacing the last one, and read it back."""
+    wh = W.create_warehouse(spark, warehouse_root(spark))
+    target = f"{wh.database('funnel_raw')}.shop_user_snapshot"
+    W.snapshot_table(read_users(spark, data_dir), target, path=wh.location("funnel_raw", "shop_user_snapshot"))
     return spark.read.table(target)
+
+
+def _raw(wh: W.Warehouse, days: list[str]) -> DataFrame:
+    return W.scan_table(wh.spark, wh.table(pipelines.RAW_LOG), days=days)

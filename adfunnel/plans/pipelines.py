@@ -1,7 +1,7 @@
 """Subject pipelines: recompute a subject's warehouse tables for a range of days.
 
 A subject is one area of the warehouse.  Detail subjects read the raw log
-from the ODS layer; mart subjects read stored detail tables.  Each run builds
+from the raw layer; mart subjects read stored detail tables.  Each run builds
 one plan per output table over all requested days, replaces exactly those
 days, and clears days of the range that no longer have any rows, so a rerun
 is idempotent and a multi-day run equals the union of single-day runs.
@@ -10,10 +10,10 @@ is idempotent and a multi-day run equals the union of single-day runs.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,9 +22,11 @@ from adfunnel.schemas import DAY
 from adfunnel.sources.jdbc import JdbcConnection, export_jdbc
 from adfunnel.sources.warehouse import Warehouse, clear_days, overwrite_partitions, scan_table
 
-ODS_LOG = "ods_release.ods_release_session"
+RAW_LOG = "funnel_raw.session_log"
 # Order of rows within each stored day of the raw log: by stage, then session.
-ODS_CLUSTER = ["release_status", "release_session"]
+RAW_CLUSTER = ["release_status", "release_session"]
+# Property of the raw table that tells which landed log it holds.
+LANDED = "adfunnel.landed"
 
 
 def days_between(begin: str, end: str) -> list[str]:
@@ -48,7 +50,7 @@ def recent_days(day: str, lookback: int = 2) -> list[str]:
 
 
 def _log(wh: Warehouse, days: list[str]) -> DataFrame:
-    return scan_table(wh.spark, wh.table(ODS_LOG), days=days)
+    return scan_table(wh.spark, wh.table(RAW_LOG), days=days)
 
 
 def _stored(wh: Warehouse, table: str, days: list[str]) -> DataFrame:
@@ -60,64 +62,70 @@ Builder = Callable[[Warehouse, list[str]], DataFrame]
 
 SUBJECTS: dict[str, dict[str, Builder]] = {
     "customer": {
-        "dw_release.dw_release_customer": lambda wh, days: detail.customer_detail(_log(wh, days), single_parse=True),
+        "funnel_detail.customers": lambda wh, days: detail.customer_detail(_log(wh, days), single_parse=True),
     },
     "exposure": {
-        "dw_release.dw_release_exposure": lambda wh, days: detail.exposure_detail(_log(wh, days), single_parse=True),
+        "funnel_detail.exposures": lambda wh, days: detail.exposure_detail(_log(wh, days), single_parse=True),
     },
     "show": {
-        "dw_release.dw_release_show": lambda wh, days: detail.show_detail(_log(wh, days)),
+        "funnel_detail.shows": lambda wh, days: detail.show_detail(_log(wh, days)),
     },
     "bidding": {
-        "dw_release.dw_release_bidding": lambda wh, days: bidding.bidding_detail_distinct(_log(wh, days)),
+        "funnel_detail.bids": lambda wh, days: bidding.bidding_detail_distinct(_log(wh, days)),
     },
     "register": {
-        "dw_release.dw_release_register_data": lambda wh, days: detail.register_events(_log(wh, days)),
-        "dw_release.dw_release_register_users": lambda wh, days: detail.register_users(
-            _stored(wh, "dw_release.dw_release_register_data", days)
+        "funnel_detail.registrations": lambda wh, days: detail.register_events(_log(wh, days)),
+        "funnel_detail.registered_users": lambda wh, days: detail.register_users(
+            _stored(wh, "funnel_detail.registrations", days)
         ),
     },
     "customer_marts": {
-        "dm_release.dm_customer_sources": lambda wh, days: marts.audience_by_source(
-            _stored(wh, "dw_release.dw_release_customer", days)
+        "funnel_mart.audience_by_source": lambda wh, days: marts.audience_by_source(
+            _stored(wh, "funnel_detail.customers", days)
         ),
-        "dm_release.dm_customer_segments": lambda wh, days: marts.audience_by_segment(
-            _stored(wh, "dw_release.dw_release_customer", days)
+        "funnel_mart.audience_by_segment": lambda wh, days: marts.audience_by_segment(
+            _stored(wh, "funnel_detail.customers", days)
         ),
-        "dm_release.dm_customer_cube": lambda wh, days: marts.audience_cube(
-            _stored(wh, "dw_release.dw_release_customer", days)
+        "funnel_mart.audience_cube": lambda wh, days: marts.audience_cube(
+            _stored(wh, "funnel_detail.customers", days)
         ),
     },
     "exposure_marts": {
-        "dm_release.dm_exposure_sources": lambda wh, days: marts.exposure_by_source(
-            _stored(wh, "dw_release.dw_release_exposure", days), _stored(wh, "dm_release.dm_customer_sources", days)
+        "funnel_mart.exposure_by_source": lambda wh, days: marts.exposure_by_source(
+            _stored(wh, "funnel_detail.exposures", days), _stored(wh, "funnel_mart.audience_by_source", days)
         ),
-        "dm_release.dm_exposure_segments": lambda wh, days: marts.exposure_by_segment(
-            _stored(wh, "dw_release.dw_release_exposure", days),
-            _stored(wh, "dm_release.dm_customer_segments", days),
+        "funnel_mart.exposure_by_segment": lambda wh, days: marts.exposure_by_segment(
+            _stored(wh, "funnel_detail.exposures", days),
+            _stored(wh, "funnel_mart.audience_by_segment", days),
         ),
         # Audience and reach come from one expansion of the stored detail, which
         # is cheaper than joining the stored audience cube cell by cell.
-        "dm_release.dm_exposure_cube": lambda wh, days: marts.exposure_cube(
-            _stored(wh, "dw_release.dw_release_exposure", days),
-            _stored(wh, "dw_release.dw_release_customer", days),
+        "funnel_mart.exposure_cube": lambda wh, days: marts.exposure_cube(
+            _stored(wh, "funnel_detail.exposures", days),
+            _stored(wh, "funnel_detail.customers", days),
         ),
     },
     "register_marts": {
-        "dm_release.dm_register_users": lambda wh, days: marts.registrations_by_platform(
-            _stored(wh, "dw_release.dw_release_register_users", days)
+        "funnel_mart.registrations_by_platform": lambda wh, days: marts.registrations_by_platform(
+            _stored(wh, "funnel_detail.registered_users", days)
         ),
     },
+    "funnel_marts": {
+        "funnel_mart.funnel_by_source": lambda wh, days: marts.funnel_by_source(_log(wh, days)),
+    },
 }
 
 # Subjects in dependency order: a subject only reads tables of earlier ones.
 SUBJECT_ORDER = ["customer", "exposure", "show", "bidding", "register", "customer_marts", "exposure_marts",
-                 "register_marts"]
+                 "register_marts", "funnel_marts"]
+# Subjects that read the raw log alone.
+DETAIL_SUBJECTS = SUBJECT_ORDER[:5]
 
 
 def write_days(rows: DataFrame, table: str, days: Iterable[str], cluster_by: Iterable[str] = ()) -> list[str]:
     """Replace ``days`` of ``table`` with ``rows``; days without rows are cleared.
 
+    A row of any other day fails the write, which then leaves the table as it was.
     The days actually written are observed during the write itself (a set of
     at most ``len(days)`` strings), so the rows are computed only once.  Where
     the observed metric cannot be read back (inside a streaming micro-batch),
@@ -126,16 +134,15 @@ def write_days(rows: DataFrame, table: str, days: Iterable[str], cluster_by: Ite
     """
     days = list(days)
     seen = Observation(f"days_written_{uuid.uuid4().hex}")
+    day = F.col(DAY)
+    stray = F.raise_error(F.concat(F.lit(f"{table}: a row's day isn't among those to replace: "), F.coalesce(day, F.lit("NULL"))))
+    rows = rows.withColumn(DAY, F.when(day.isin(days), day).otherwise(stray))
     observed = rows.observe(seen, F.collect_set(F.col(DAY)).alias("days"))
     overwrite_partitions(observed, table, cluster_by=list(cluster_by))
     try:
         written = set(seen.get.get("days") or [])
     except Exception:
-        found = rows.select(DAY).distinct().limit(len(days) + 1).collect()
-        written = {r[0] for r in found}
-    stray = written - set(days)
-    if stray:
-        raise ValueError(f"rows for {table} fall outside the requested days: {sorted(stray)[:5]}")
+        written = {r[0] for r in rows.select(DAY).distinct().collect()}
     empty = [d for d in days if d not in written]
     clear_days(rows.sparkSession, table, empty)
     return empty
@@ -176,13 +183,66 @@ def refresh_recent(wh: Warehouse, subject: str, day: str, lookback: int = 2) ->
     return backfill(wh, subject, days[0], days[-1])
 
 
+def split_stages(wh: Warehouse, days: Iterable[str]) -> dict[str, list[str]]:
+    """Recompute every detail table for the given days from the stored log.
+
+    The log lies sorted by stage, so each table's read skips the row groups of
+    the other stages and nothing has to be kept in memory between them.
+    """
+    cleared = {}
+    for subject in DETAIL_SUBJECTS:
+        cleared.update(backfill_days(wh, subject, days))
+    return cleared
+
+
 def load_log(wh: Warehouse, log: DataFrame) -> None:
-    """Store the raw log in the ODS layer, replacing the days it holds.
+    """Store the raw log in the raw layer, replacing the days it holds.
 
     Rows are clustered by funnel stage within each file, so every detail job,
     which filters on one stage, skips the row groups of the other stages.
     """
-    overwrite_partitions(log, wh.table(ODS_LOG), cluster_by=ODS_CLUSTER)
+    _mark_landed(wh, "")
+    overwrite_partitions(log, wh.table(RAW_LOG), cluster_by=RAW_CLUSTER)
+
+
+def load_landed_log(wh: Warehouse, log: DataFrame) -> list[str]:
+    """Store a log read from files, unless the raw layer holds these very files already.
+
+    Returns every day from the log's first to its last.  All of them are replaced,
+    and days outside that range stay as they are.
+    """
+    about = log.agg(
+        F.min(DAY), F.max(DAY), F.count(F.lit(1)), F.min("_metadata.file_path"), F.max("_metadata.file_path"),
+        F.max("_metadata.file_modification_time"),
+    ).first()
+    if about[0] is None:
+        return []
+    days = days_between(about[0], about[1])
+    landed = hashlib.sha256(repr(tuple(about)).encode()).hexdigest()
+    known = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.table(RAW_LOG)}").where(F.col("key") == LANDED).first()
+    if known is None or known["value"] != landed:
+        _mark_landed(wh, "")
+        write_days(log, wh.table(RAW_LOG), days, cluster_by=RAW_CLUSTER)
+        _mark_landed(wh, landed)
+    return days
+
+
+def merge_log(wh: Warehouse, new: DataFrame, days: Iterable[str]) -> None:
+    """Add newly landed rows to the stored ``days`` of the raw log.
+
+    A stored row that lands again, equal in every column, request id included, is the
+    same event delivered twice and is stored once.  Merging the same rows a second time,
+    as after a failure, therefore changes nothing.
+    """
+    days = list(days)
+    stored = _log(wh, days)
+    new = new.where(F.col(DAY).isin(days)).select(*stored.columns)
+    _mark_landed(wh, "")
+    write_days(stored.exceptAll(new).unionByName(new), wh.table(RAW_LOG), days, cluster_by=RAW_CLUSTER)
+
+
+def _mark_landed(wh: Warehouse, landed: str) -> None:
+    wh.spark.sql(f"ALTER TABLE {wh.table(RAW_LOG)} SET TBLPROPERTIES ('{LANDED}' = '{landed}')")
 
 
 def publish_mart(
@@ -202,33 +262,3 @@ def publish_mart(
     """
     rows = scan_table(wh.spark, wh.table(table), days=list(days) if days is not None else None)
     export_jdbc(rows, conn, target or table.split(".")[-1], mode=mode, exprs=columns, connections=connections)
-
-
-DETAIL_STAGES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "dw_release.dw_release_customer": lambda log: detail.customer_detail(log, single_parse=True),
-    "dw_release.dw_release_exposure": lambda log: detail.exposure_detail(log, single_parse=True),
-    "dw_release.dw_release_show": detail.show_detail,
-    "dw_release.dw_release_bidding": bidding.bidding_detail_distinct,
-    "dw_release.dw_release_register_data": detail.register_events,
-}
-
-
-def split_stages(wh: Warehouse, days: Iterable[str]) -> dict[str, list[str]]:
-    """Feed every detail table from one read of the given days of the log.
-
-    The day slice is persisted (memory, spilling to disk) while the detail
-    tables are written from it, then released.
-    """
-    days = list(days)
-    log = _log(wh, days).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cleared = {}
-        for table, build in DETAIL_STAGES.items():
-            cleared[table] = write_days(build(log), wh.table(table), days)
-        users = detail.register_users(_stored(wh, "dw_release.dw_release_register_data", days))
-        cleared["dw_release.dw_release_register_users"] = write_days(
-            users, wh.table("dw_release.dw_release_register_users"), days
-        )
-        return cleared
-    finally:
-        log.unpersist()

@@ -140,6 +140,11 @@ def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.exposure_cube(detail.exposure_detail(log), detail.customer_detail(log))
 
 
+def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per day and source at each step from targeting to registration, with step rates."""
+    return marts.funnel_by_source(read_log(spark, data_dir))
+
+
 def registrations_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per day, platform, source and channel."""
     log = read_log(spark, data_dir)

@@ -60,14 +60,14 @@ LEFT JOIN (SELECT bdp_day, release_session, bidding_price FROM bids
   ON b.bdp_day = w.bdp_day AND b.release_session = w.release_session
 WHERE b.bidding_type = 'RTB' AND b.bidding_status = '01'
 )
-SELECT 'dw_release_customer' AS table_name, bdp_day, count(*) AS row_count FROM customers GROUP BY bdp_day
+SELECT 'customers' AS table_name, bdp_day, count(*) AS row_count FROM customers GROUP BY bdp_day
 UNION ALL
-SELECT 'dw_release_exposure', bdp_day, count(*) FROM exposures GROUP BY bdp_day
+SELECT 'exposures', bdp_day, count(*) FROM exposures GROUP BY bdp_day
 UNION ALL
-SELECT 'dw_release_show', bdp_day, count(*) FROM ods_release_session WHERE release_status = '03' GROUP BY bdp_day
+SELECT 'shows', bdp_day, count(*) FROM ods_release_session WHERE release_status = '03' GROUP BY bdp_day
 UNION ALL
-SELECT 'dw_release_bidding', bdp_day, count(*) FROM settled GROUP BY bdp_day
+SELECT 'bids', bdp_day, count(*) FROM settled GROUP BY bdp_day
 UNION ALL
-SELECT 'dw_release_register_data', bdp_day, count(*) FROM ods_release_session WHERE release_status = '06' GROUP BY bdp_day
+SELECT 'registrations', bdp_day, count(*) FROM ods_release_session WHERE release_status = '06' GROUP BY bdp_day
 UNION ALL
-SELECT 'dw_release_register_users', bdp_day, count(*) FROM ods_release_session WHERE release_status = '06' GROUP BY bdp_day
+SELECT 'registered_users', bdp_day, count(*) FROM ods_release_session WHERE release_status = '06' GROUP BY bdp_day

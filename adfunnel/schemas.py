@@ -22,6 +22,12 @@ STATUS_ARRIVAL = "05"
 STATUS_REGISTER = "06"
 STATUS_CODES = ("00", "01", "02", "03", "04", "05", "06")
 
+# Steps of the funnel from targeting to registration, in order.
+FUNNEL_STEPS = {
+    "targeted": STATUS_TARGETED, "bid": STATUS_BIDDING, "exposed": STATUS_EXPOSURE, "clicked": STATUS_CLICK,
+    "arrived": STATUS_ARRIVAL, "registered": STATUS_REGISTER,
+}
+
 # device_type codes: 1 Android, 2 iOS, 9 other.
 DEVICE_TYPE_CODES = ("1", "2", "9")
 
@@ -82,36 +88,40 @@ _PROFILE_COLS = [
 
 # Data columns (without bdp_day) of each warehouse table, keyed by layer.table.
 TABLES: dict[str, list[tuple[str, str]]] = {
-    "ods_release.ods_release_session": [
+    "funnel_raw.session_log": [
         ("release_req_id", _S), *_HEAD_COLS, ("exts", _S), ("ct", _L),
     ],
-    "dw_release.dw_release_customer": [*_HEAD_COLS, *_PROFILE_COLS, ("ct", _L)],
-    "dw_release.dw_release_exposure": [*_HEAD_COLS, *_PROFILE_COLS, ("ct", _L)],
-    "dw_release.dw_release_bidding": [
+    "funnel_detail.customers": [*_HEAD_COLS, *_PROFILE_COLS, ("ct", _L)],
+    "funnel_detail.exposures": [*_HEAD_COLS, *_PROFILE_COLS, ("ct", _L)],
+    "funnel_detail.bids": [
         *_HEAD_COLS, ("bidding_type", _S), ("bidding_price", _S), ("cost_price", _S),
         ("bidding_result", _S), ("aid", _S), ("ct", _L),
     ],
-    "dw_release.dw_release_show": [*_HEAD_COLS, ("ct", _L)],
-    "dw_release.dw_release_register_data": [*_HEAD_COLS, ("exts", _S), ("ct", _L)],
-    "dw_release.dw_release_register_users": [("user_id", _S), *_HEAD_COLS, ("ctime", _L)],
-    "dm_release.dm_customer_sources": [(c, _S) for c in K3] + [("user_count", _L), ("total_count", _L)],
-    "dm_release.dm_customer_segments": [(c, _S) for c in K6] + [("user_count", _L), ("total_count", _L)],
-    "dm_release.dm_customer_cube": (
+    "funnel_detail.shows": [*_HEAD_COLS, ("ct", _L)],
+    "funnel_detail.registrations": [*_HEAD_COLS, ("exts", _S), ("ct", _L)],
+    "funnel_detail.registered_users": [("user_id", _S), *_HEAD_COLS, ("ctime", _L)],
+    "funnel_mart.audience_by_source": [(c, _S) for c in K3] + [("user_count", _L), ("total_count", _L)],
+    "funnel_mart.audience_by_segment": [(c, _S) for c in K6] + [("user_count", _L), ("total_count", _L)],
+    "funnel_mart.audience_cube": (
         [(c, _S) for c in K6] + [("user_count", _L), ("total_count", _L), ("grouping_id", _L)]
     ),
-    "dm_release.dm_exposure_sources": [(c, _S) for c in K3] + [("exposure_count", _L), ("exposure_rates", _D)],
-    "dm_release.dm_exposure_segments": (
+    "funnel_mart.exposure_by_source": [(c, _S) for c in K3] + [("exposure_count", _L), ("exposure_rates", _D)],
+    "funnel_mart.exposure_by_segment": (
         [(c, _S) for c in K6] + [("exposure_count", _L), ("exposure_rates", _D)]
     ),
-    "dm_release.dm_exposure_cube": (
+    "funnel_mart.exposure_cube": (
         [(c, _S) for c in K6] + [("exposure_count", _L), ("exposure_rates", _D), ("grouping_id", _L)]
     ),
-    "dm_release.dm_register_users": [
+    "funnel_mart.registrations_by_platform": [
         ("platform", _S), ("sources", _S), ("channels", _S), ("register_count", _L),
     ],
+    "funnel_mart.funnel_by_source": [
+        ("sources", _S), *[(f"{step}_devices", _L) for step in FUNNEL_STEPS],
+        *[(f"{step}_rate", _D) for step in list(FUNNEL_STEPS)[1:]],
+    ],
 }
 
-LAYERS = ("ods_release", "dw_release", "dm_release")
+LAYERS = ("funnel_raw", "funnel_detail", "funnel_mart")
 
 
 def table_ddl(table: str) -> str:

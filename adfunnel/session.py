@@ -8,8 +8,6 @@ the smaller side at run time; broadcasts from static estimates are off.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every funnel session should carry.  Times are epoch milliseconds
@@ -30,15 +28,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "adfunnel", **conf: str) -> SparkSession:
+def build_session(
+    warehouse: str, master: str | None = None, app_name: str = "adfunnel", **conf: str
+) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus ``conf``.
 
+    ``warehouse`` is the folder for all tables; on a cluster every node must reach it.
     Keys in ``conf`` use underscores for dots, e.g. ``spark_sql_shuffle_partitions="64"``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    settings = dict(RECOMMENDED_CONF)
+    settings = RECOMMENDED_CONF | {"spark.sql.warehouse.dir": warehouse}
     settings.update({k.replace("_", "."): v for k, v in conf.items()})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -46,10 +47,5 @@ def build_session(master: str | None = None, app_name: str = "adfunnel", **conf:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """The session's warehouse location (shared storage on a cluster)."""
+    """The folder that the session names for its tables."""
     return spark.conf.get("spark.sql.warehouse.dir")
-
-
-def fresh_location(root: str, prefix: str = "run") -> str:
-    """A new, unused folder name under ``root`` for one run's tables."""
-    return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -1,7 +1,7 @@
 """The warehouse catalog: layered databases of day-partitioned Parquet tables.
 
-Three layers hold the tables: ``ods_release`` (the raw log), ``dw_release``
-(detail) and ``dm_release`` (marts).  Tables are declared once with explicit
+Three layers hold the tables: ``funnel_raw`` (the raw log), ``funnel_detail``
+(detail) and ``funnel_mart`` (marts).  Tables are declared once with explicit
 locations under a warehouse root, so any session pointed at the same root
 (and the same optional database prefix) reads and writes them by name.
 
@@ -197,8 +197,21 @@ def stored_days(spark: SparkSession, table: str) -> list[str]:
 
 
 def clear_days(spark: SparkSession, table: str, days: Iterable[str]) -> None:
-    """Remove the given day partitions of ``table`` if they exist."""
+    """Remove the rows and the partitions of the given days of ``table``, where it has them.
+
+    Dropping a partition of a table with its own location would leave the files, and the
+    day would come back with the next :func:`create_warehouse`, so it is emptied first.
+    """
+    stored = set(stored_days(spark, table))
+    columns = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in spark.read.table(table).schema if f.name != DAY
+    )
     for day in days:
+        if day not in stored:
+            continue
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({DAY} = '{_day_literal(day)}') SELECT {columns} WHERE false"
+        )
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({DAY} = '{_day_literal(day)}')")
 
 

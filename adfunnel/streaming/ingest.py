@@ -1,12 +1,11 @@
 """Keep the warehouse current as new log files land.
 
 A file stream over the landing folder discovers new files (the stream's
-checkpoint remembers which were processed).  Each micro-batch only tells
-which business days received rows; those days are then recomputed whole
-from the landing folder and replaced in the raw layer and in every chosen
-subject.  Because each batch rewrites complete days, replaying a batch after
-a failure gives the same tables, and late rows for an old day simply cause
-that day to be recomputed.
+checkpoint remembers which were processed).  Each micro-batch merges its rows
+into the stored days of the raw layer that they belong to, and recomputes those
+days in every chosen subject.  Nothing is read from the landing folder twice, so
+its older files can be archived.  Replaying a batch after a failure gives the
+same tables.
 """
 
 from __future__ import annotations
@@ -14,24 +13,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adfunnel.plans import pipelines
 from adfunnel.schemas import DAY, LOG_SCHEMA
 from adfunnel.sources.warehouse import Warehouse
 
-DETAIL_SUBJECTS = ("customer", "exposure", "show", "bidding", "register")
 
+def ingest_rows(wh: Warehouse, rows: DataFrame, subjects: Sequence[str] = pipelines.DETAIL_SUBJECTS) -> None:
+    """Merge new log rows into the raw layer and recompute their days in ``subjects``.
 
-def refresh_days(spark: SparkSession, wh: Warehouse, landing_dir: str, days: Sequence[str],
-                 subjects: Sequence[str] = DETAIL_SUBJECTS) -> None:
-    """Recompute the raw layer and ``subjects`` for ``days`` from everything landed so far."""
-    days = sorted(set(days))
+    Rows without a day belong to no partition and are left out.
+    """
+    days = sorted(r[0] for r in rows.select(DAY).distinct().collect() if r[0] is not None)
     if not days:
         return
-    landed = spark.read.schema(LOG_SCHEMA).parquet(landing_dir).where(F.col(DAY).isin(days))
-    pipelines.write_days(landed, wh.table(pipelines.ODS_LOG), days, cluster_by=pipelines.ODS_CLUSTER)
+    pipelines.merge_log(wh, rows, days)
     for subject in subjects:
         pipelines.backfill_days(wh, subject, days)
 
@@ -41,7 +38,7 @@ def start_log_ingest(
     wh: Warehouse,
     landing_dir: str,
     checkpoint_dir: str,
-    subjects: Sequence[str] = DETAIL_SUBJECTS,
+    subjects: Sequence[str] = pipelines.DETAIL_SUBJECTS,
     available_now: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
@@ -54,12 +51,11 @@ def start_log_ingest(
     stream = spark.readStream.schema(LOG_SCHEMA)
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", str(files_per_batch))
-    landed = stream.parquet(landing_dir)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select(DAY).distinct().collect()]
-        refresh_days(wh.spark, wh, landing_dir, [d for d in days if d is not None], subjects)
+        ingest_rows(wh, batch, subjects)
 
-    writer = landed.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)
+    writer = stream.parquet(landing_dir).writeStream.foreachBatch(run_batch)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

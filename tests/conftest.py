@@ -18,11 +18,11 @@ from adfunnel.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session(
+        f"{scratch}/warehouse",
         "local[*]",
         app_name="adfunnel-tests",
         spark_sql_shuffle_partitions="8",
         spark_ui_showConsoleProgress="false",
-        spark_sql_warehouse_dir=f"{scratch}/warehouse",
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -12,12 +12,12 @@ JOBS = {
     "overwrite_partitions": "customer_detail",
     "replace_day": "bidding_detail_distinct",
     "append_partitions": "register_users",
-    "scan_table": "customer_session_ages",
-    "compact_partitions": "customer_detail",
+    "scan_table": "targeted_devices",
+    "compact_partitions": "log_rows",
     "snapshot_table": "shop_user_rows",
     "split_stages": "detail_rows_per_day",
     "backfill": "exposure_by_source",
-    "refresh_recent": "audience_by_source",
+    "refresh_recent": "audience_of_last_days",
 }
 
 
@@ -28,31 +28,31 @@ def test_job_stores_expected_rows(spark, sf001, name):
 
 def test_create_warehouse_lists_every_table_and_loads_log(spark, sf001):
     listing = {r["table_name"]: r for r in jobs.create_warehouse(spark, sf001).collect()}
-    assert len(listing) == 14
-    assert listing["ods_release_session"]["partition_count"] > 0
-    assert listing["dm_exposure_cube"]["column_count"] == 10
-    assert all(r["partition_count"] == 0 for name, r in listing.items() if name != "ods_release_session")
+    assert len(listing) == 15
+    assert listing["session_log"]["partition_count"] > 0
+    assert listing["exposure_cube"]["column_count"] == 10
 
 
 def test_backfill_stores_every_table_as_computed_directly(spark, sf001):
-    wh, days = jobs.loaded_warehouse(spark, sf001)
+    wh, days = jobs.shared_warehouse(spark, sf001)
     from adfunnel.plans import pipelines
 
     pipelines.backfill_all(wh, days[0], days[-1])
     stored = {
-        "dw_release_customer": "customer_detail",
-        "dw_release_exposure": "exposure_detail",
-        "dw_release_show": "show_detail",
-        "dw_release_bidding": "bidding_detail_distinct",
-        "dw_release_register_data": "register_events",
-        "dw_release_register_users": "register_users",
-        "dm_customer_sources": "audience_by_source",
-        "dm_customer_segments": "audience_by_segment",
-        "dm_customer_cube": "audience_cube",
-        "dm_exposure_sources": "exposure_by_source",
-        "dm_exposure_segments": "exposure_by_segment",
-        "dm_exposure_cube": "exposure_cube",
-        "dm_register_users": "registrations_by_platform",
+        "customers": "customer_detail",
+        "exposures": "exposure_detail",
+        "shows": "show_detail",
+        "bids": "bidding_detail_distinct",
+        "registrations": "register_events",
+        "registered_users": "register_users",
+        "audience_by_source": "audience_by_source",
+        "audience_by_segment": "audience_by_segment",
+        "audience_cube": "audience_cube",
+        "exposure_by_source": "exposure_by_source",
+        "exposure_by_segment": "exposure_by_segment",
+        "exposure_cube": "exposure_cube",
+        "registrations_by_platform": "registrations_by_platform",
+        "funnel_by_source": "funnel_by_source",
     }
     for table, sql_name in stored.items():
         assert_same_rows(wh.read(table), sf001, reports.reference_sql(sql_name))

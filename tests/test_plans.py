@@ -39,7 +39,7 @@ def test_marts_read_only_needed_columns(spark, sf001):
 
 def test_day_filter_prunes_partitions(spark, scratch_root, sf001):
     wh = W.create_warehouse(spark, scratch_root, prefix=f"p{uuid.uuid4().hex[:8]}_")
-    table = wh.table("dw_release_customer")
+    table = wh.table("customers")
     W.overwrite_partitions(detail.customer_detail(read_log(spark, sf001)), table)
     plan = _plan(W.scan_table(spark, table, days=["20250601"]))
     assert "PartitionFilters: [isnotnull(bdp_day" in plan and "20250601" in plan.split("PartitionFilters", 1)[1]

@@ -34,7 +34,7 @@ def _days(df):
 
 
 def test_overwrite_keeps_other_days(spark, wh):
-    table = wh.table("dw_release_customer")
+    table = wh.table("customers")
     W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
     W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240302": ["c", "d"]})), table)
     stored = wh.read(table)
@@ -43,7 +43,7 @@ def test_overwrite_keeps_other_days(spark, wh):
 
 
 def test_replace_day_with_empty_rows_clears_it(spark, wh):
-    table = wh.table("dw_release_customer")
+    table = wh.table("customers")
     W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
     other = detail.customer_detail(_log(spark, {"20240301": ["x"]}))
     before = spark.read.table(table).count()
@@ -55,7 +55,7 @@ def test_replace_day_with_empty_rows_clears_it(spark, wh):
 
 
 def test_append_twice_stores_twice(spark, wh):
-    table = wh.table("dw_release_customer")
+    table = wh.table("customers")
     rows = detail.customer_detail(_log(spark, {"20240301": ["a"]}))
     W.append_partitions(rows, table)
     W.append_partitions(rows, table)
@@ -63,7 +63,7 @@ def test_append_twice_stores_twice(spark, wh):
 
 
 def test_writes_match_columns_by_name(spark, wh):
-    table = wh.table("dw_release_customer")
+    table = wh.table("customers")
     rows = detail.customer_detail(_log(spark, {"20240301": ["a"]}))
     shuffled = rows.select(*reversed(rows.columns))
     W.overwrite_partitions(shuffled, table)
@@ -73,11 +73,47 @@ def test_writes_match_columns_by_name(spark, wh):
 def test_backfill_clears_days_whose_input_vanished(spark, wh):
     pipelines.load_log(wh, _log(spark, {"20240301": ["a"], "20240302": ["b"]}))
     pipelines.backfill(wh, "customer", "20240301", "20240302")
-    assert _days(wh.read("dw_release_customer")) == ["20240301", "20240302"]
-    W.clear_days(spark, wh.table(pipelines.ODS_LOG), ["20240302"])
+    assert _days(wh.read("customers")) == ["20240301", "20240302"]
+    W.clear_days(spark, wh.table(pipelines.RAW_LOG), ["20240302"])
     cleared = pipelines.backfill(wh, "customer", "20240301", "20240302")
-    assert cleared["dw_release.dw_release_customer"] == ["20240302"]
-    assert _days(wh.read("dw_release_customer")) == ["20240301"]
+    assert cleared["funnel_detail.customers"] == ["20240302"]
+    assert _days(wh.read("customers")) == ["20240301"]
+
+
+def test_cleared_days_do_not_come_back(spark, wh):
+    table = wh.table("customers")
+    W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
+    W.clear_days(spark, table, ["20240302", "20240303"])
+    W.create_warehouse(spark, wh.root, wh.prefix)
+    assert _days(wh.read("customers")) == ["20240301"]
+
+
+def test_rows_of_other_days_fail_the_write_and_change_nothing(spark, wh):
+    table = wh.table("customers")
+    W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
+    with pytest.raises(Exception, match="isn't among those to replace: 20240302"):
+        pipelines.write_days(
+            detail.customer_detail(_log(spark, {"20240301": ["x"], "20240302": ["y"]})), table, ["20240301"]
+        )
+    assert sorted(r["device_num"] for r in wh.read("customers").collect()) == ["a", "b"]
+
+
+def test_a_landed_log_is_stored_once(spark, wh, scratch_root):
+    _log(spark, {"20240301": ["a"], "20240303": ["b"]}).write.parquet(f"{scratch_root}/one")
+    _log(spark, {"20240303": ["c"]}).write.parquet(f"{scratch_root}/two")
+    one, two = (spark.read.parquet(f"{scratch_root}/{name}") for name in ("one", "two"))
+
+    def files():
+        return set(wh.read("session_log").inputFiles())
+
+    assert pipelines.load_landed_log(wh, one) == ["20240301", "20240302", "20240303"]
+    before = files()
+    pipelines.load_landed_log(wh, one)
+    assert files() == before
+    assert pipelines.load_landed_log(wh, two) == ["20240303"]
+    assert sorted(r["device_num"] for r in wh.read("session_log").collect()) == ["a", "c"]
+    pipelines.load_landed_log(wh, one)
+    assert sorted(r["device_num"] for r in wh.read("session_log").collect()) == ["a", "b"]
 
 
 def test_backfill_is_idempotent(spark, wh):
@@ -85,8 +121,8 @@ def test_backfill_is_idempotent(spark, wh):
     for _ in range(2):
         pipelines.backfill(wh, "customer", "20240301", "20240302")
         pipelines.backfill(wh, "customer_marts", "20240301", "20240302")
-    assert wh.read("dw_release_customer").count() == 3
-    assert sorted((r["bdp_day"], r["user_count"]) for r in wh.read("dm_customer_sources").collect()) == [
+    assert wh.read("customers").count() == 3
+    assert sorted((r["bdp_day"], r["user_count"]) for r in wh.read("audience_by_source").collect()) == [
         ("20240301", 2), ("20240302", 1)]
 
 
@@ -112,13 +148,13 @@ def test_split_stages_feeds_every_detail_table(spark, wh):
     ]
     pipelines.load_log(wh, log_rows(spark, rows))
     pipelines.split_stages(wh, ["20240301"])
-    for table in ["dw_release_customer", "dw_release_exposure", "dw_release_show", "dw_release_bidding",
-                  "dw_release_register_data", "dw_release_register_users"]:
+    for table in ["customers", "exposures", "shows", "bids",
+                  "registrations", "registered_users"]:
         assert wh.read(table).count() == 1, table
 
 
 def test_compact_partitions_limits_files_per_day(spark, wh):
-    table = wh.table("dw_release_customer")
+    table = wh.table("customers")
     rows = detail.customer_detail(_log(spark, {"20240301": list("abcdefgh"), "20240302": list("ijkl")}))
     W.overwrite_partitions(conform.compact_partitions(rows.repartition(8), files_per_day=2), table, rebalance=False)
     files = wh.read(table).select(F.input_file_name().alias("f"), "bdp_day").distinct()
