@@ -61,6 +61,12 @@ def exposure_detail(
     return _profiled_stage(log, STATUS_EXPOSURE, as_of, days, single_parse)
 
 
+def profiled_events(log: DataFrame, as_of=None) -> DataFrame:
+    """Targeting events and impressions with their payload profiles, from one read of the log."""
+    rows = log.where(F.col("release_status").isin(STATUS_TARGETED, STATUS_EXPOSURE))
+    return add_demographics(flatten_payload(rows, PROFILE_PAYLOAD_KEYS), as_of).select(*HEAD, *PROFILE, "ct", DAY)
+
+
 def show_detail(log: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
     """Impressions without request id, payload or profile."""
     return stage_events(log, STATUS_EXPOSURE, days).select(*HEAD, "ct", DAY)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.demographics import age_band, age_band_open
-from adfunnel.schemas import DAY, FUNNEL_STEPS, K3, K6
+from adfunnel.schemas import DAY, FUNNEL_STEPS, K3, K6, STATUS_EXPOSURE, STATUS_TARGETED
 
 TOTAL_EVENTS = "events"
 TOTAL_DEVICES = "devices"
@@ -60,77 +60,13 @@ def _grouping_sets(dims: Sequence[str]) -> list[list]:
     return sets
 
 
-def _per_device(rows: DataFrame, dims: Sequence[str], measure: str | None) -> DataFrame:
+def _per_device(rows: DataFrame, dims: Sequence[str], measure: Column) -> DataFrame:
     """One row per day, cell and device, before the cube multiplies rows.
 
     A device repeats many times per cell; collapsing those repeats first means
     the cube's expansion and shuffle work on distinct (cell, device) pairs.
     """
-    aggs = [F.count(measure).alias("__n")] if measure else [F.lit(0).cast("long").alias("__n")]
-    return rows.groupBy(DAY, *dims, "device_num").agg(*aggs)
-
-
-def _single_cell_keys(per_device: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Tag each (day, cell, device) row: single-cell devices lose their id and count 1 in ``__single``."""
-    spread = (
-        per_device.where(F.col("device_num").isNotNull())
-        .groupBy(DAY, *by, "device_num")
-        .agg(F.count(F.lit(1)).alias("__cells"))
-    )
-    tagged = per_device.join(spread.hint("merge"), [DAY, *by, "device_num"], "left")
-    single = F.col("__cells") == 1
-    return tagged.withColumns({
-        "device_num": F.when(single, F.lit(None).cast("string")).otherwise(F.col("device_num")),
-        "__single": F.when(single, F.lit(1)).otherwise(F.lit(0)).cast("long"),
-    }).drop("__cells")
-
-
-def _joint_cube(audience_rows: DataFrame, reach_rows: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Audience and reach distinct devices over every subset of ``dims`` from one expansion.
-
-    Both per-device inputs are tagged with a role and expanded together, so
-    the audience of each reach cell is known without joining two cubes.
-    The first aggregation keeps (role, device) in its key, which makes the
-    second a plain count; only cells with at least one reach row are kept.
-    """
-    dims = list(dims)
-    cols = [DAY, "__role", *dims, "device_num", "__single"]
-    both = _single_cell_keys(
-        audience_rows.withColumn("__role", F.lit("a")).unionByName(reach_rows.withColumn("__role", F.lit("e"))),
-        by=["__role"],
-    ).select(*cols)
-    sets = [[F.col("__role"), F.col("device_num"), *s] for s in _grouping_sets(dims)]
-    per_role = both.groupingSets(sets, DAY, "__role", "device_num", *dims).agg(
-        F.sum("__single").alias("__single"), F.grouping_id().alias("grouping_id")
-    )
-    is_a, is_e = F.col("__role") == "a", F.col("__role") == "e"
-    devices = F.col("__single") + F.when(F.col("device_num").isNotNull(), 1).otherwise(0)
-    return per_role.groupBy(DAY, "grouping_id", *dims).agg(
-        F.sum(F.when(is_a, devices).otherwise(0)).cast("long").alias("user_count"),
-        F.sum(F.when(is_e, devices).otherwise(0)).cast("long").alias("exposure_count"),
-        F.max(is_e).alias("__reached"),
-    ).where(F.col("__reached")).drop("__reached")
-
-
-def _distinct_cube(per_device: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Exact distinct devices (``__devices``) and summed ``__n`` over every subset of ``dims``.
-
-    Most devices fall in exactly one cell per day.  Such a device adds
-    exactly one to every rolled-up cell above it, so it is counted by a sum
-    and its id is dropped before the 64-way expansion; only devices seen in
-    several cells of a day (a shared or zeroed id, a device moving between
-    sources) keep their id and are counted distinct.  Partial aggregation
-    after the expansion then collapses the single-cell devices to one row
-    per cell and task, so the shuffle grows with the number of cells rather
-    than the number of devices, while every count stays exact.
-    """
-    dims = list(dims)
-    keyed = _single_cell_keys(per_device).select(DAY, *dims, "device_num", "__single", "__n")
-    return keyed.groupingSets(_grouping_sets(dims), DAY, *dims).agg(
-        (F.coalesce(F.sum("__single"), F.lit(0)) + F.count_distinct("device_num")).alias("__devices"),
-        F.sum("__n").cast("long").alias("__n"),
-        F.grouping_id().alias("grouping_id"),
-    )
+    return rows.groupBy(DAY, *dims, "device_num").agg(measure)
 
 
 def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total: str = TOTAL_EVENTS) -> DataFrame:
@@ -142,7 +78,11 @@ def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total:
     dims = list(dims)
     _total(total)
     banded = customers.withColumn("age_range", age_band(F.col("age")))
-    cube = _distinct_cube(_per_device(banded, dims, "release_session"), dims)
+    devices = _per_device(banded, dims, F.count("release_session").alias("__n"))
+    cube = devices.groupingSets(_grouping_sets(dims), DAY, *dims).agg(
+        F.count_distinct("device_num").alias("__devices"), F.sum("__n").alias("__n"),
+        F.grouping_id().alias("grouping_id"),
+    )
     total_col = F.col("__n") if total == TOTAL_EVENTS else F.col("__devices")
     return cube.select(
         *dims, F.col("__devices").alias("user_count"), total_col.alias("total_count"), "grouping_id", DAY
@@ -190,41 +130,52 @@ def exposure_by_segment(exposures: DataFrame, audience: DataFrame) -> DataFrame:
     return _rate(joined).select(*K6, "exposure_count", "exposure_rates", DAY)
 
 
-def exposure_cube(
-    exposures: DataFrame,
-    customers: DataFrame,
-    dims: Sequence[str] = tuple(K6),
-    audience: DataFrame | None = None,
-) -> DataFrame:
+# Bits that tell which stages a device was seen at.
+_TARGETED, _SHOWN = 1, 2
+
+
+def exposure_cube(events: DataFrame, dims: Sequence[str] = tuple(K6)) -> DataFrame:
     """Reach and rate over every subset of ``dims`` (strict age bands), per day.
 
-    Only impressions whose day and K3 have a targeting audience count.  Each
-    cell's rate divides by the matching :func:`audience_cube` cell, matched on
-    ``grouping_id`` and NULL-safe dimensions; without one the rate is NULL.
-    ``audience`` may pass an already stored audience cube of the same days
-    and dimensions, which saves recomputing it from ``customers``.
+    ``events`` holds targeting events and impressions with their profiles.  Only
+    impressions whose day and K3 have a targeting audience count.  Each cell's rate
+    divides by its distinct targeted devices; without any the rate is NULL.  ``dims``
+    includes K3.
+
+    The events are read and collapsed to devices once.  The K3 cells with an audience
+    are found in that result, whose shuffle Spark then uses for both inputs of the join.
     """
     dims = list(dims)
-    audience_cells = customers.select(DAY, *K3).distinct()
-    banded = exposures.withColumn("age_range", age_band(F.col("age")))
-    # Collapse repeats per device before the semi join, so the join and the
-    # cube's expansion both work on distinct (cell, device) pairs.
-    base = _per_device(banded, dims, None).join(audience_cells, [DAY, *K3], "left_semi")
-    if audience is None:
-        audience_rows = _per_device(customers.withColumn("age_range", age_band(F.col("age"))), dims, None)
-        joint = _joint_cube(audience_rows, base, dims)
-        return _rate(joint).select(*dims, "exposure_count", "exposure_rates", "grouping_id", DAY)
-    reach = _distinct_cube(base, dims).select(*dims, DAY, "grouping_id", F.col("__devices").alias("exposure_count"))
-    audience = audience.select(
-        F.col(DAY).alias("__a_day"), F.col("grouping_id").alias("__a_gid"), F.col("user_count"),
-        *[F.col(d).alias(f"__a_{d}") for d in dims],
+    banded = events.withColumn("age_range", age_band(F.col("age")))
+    stage = F.when(F.col("release_status") == STATUS_TARGETED, _TARGETED).when(
+        F.col("release_status") == STATUS_EXPOSURE, _SHOWN
+    )
+    devices = _per_device(banded, dims, F.bit_or(stage).alias("__stages"))
+    cells = devices.groupBy(*[F.col(c).alias(f"__{c}") for c in [DAY, *K3]]).agg(
+        F.max(F.col("__stages").bitwiseAND(_TARGETED)).alias("__audience")
+    )
+    same_cell = F.lit(True)
+    for c in [DAY, *K3]:
+        same_cell = same_cell & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    counts = (F.col("__audience") == _TARGETED) & F.concat(*K3).isNotNull()
+    rows = devices.join(cells, same_cell).select(
+        DAY, *dims, "device_num",
+        (F.col("__stages").bitwiseAND(_TARGETED) > 0).alias("__targeted"),
+        (counts & (F.col("__stages").bitwiseAND(_SHOWN) > 0)).alias("__shown"),
+    )
+    # With the device in every grouping set, the second aggregation only has to add up.
+    sets = [[F.col("device_num"), *s] for s in _grouping_sets(dims)]
+    per_cell = rows.groupingSets(sets, DAY, "device_num", *dims).agg(
+        F.max("__targeted").alias("__targeted"), F.max("__shown").alias("__shown"),
+        F.grouping_id().alias("grouping_id"),
     )
-    cond = (reach[DAY] == audience["__a_day"]) & (reach["grouping_id"] == audience["__a_gid"])
-    for d in dims:
-        cond = cond & reach[d].eqNullSafe(audience[f"__a_{d}"])
-    # The audience cube grows with the data, so it is joined by sort-merge, never broadcast.
-    joined = reach.join(audience.hint("merge"), cond, "left")
-    return _rate(joined).select(*dims, "exposure_count", "exposure_rates", "grouping_id", DAY)
+    known = F.col("device_num").isNotNull()
+    cube = per_cell.groupBy(DAY, "grouping_id", *dims).agg(
+        F.count_if(known & F.col("__targeted")).alias("user_count"),
+        F.count_if(known & F.col("__shown")).alias("exposure_count"),
+        F.max("__shown").alias("__reached"),
+    ).where("__reached")
+    return _rate(cube).select(*dims, "exposure_count", "exposure_rates", "grouping_id", DAY)
 
 
 def funnel_by_source(log: DataFrame) -> DataFrame:

@@ -98,11 +98,8 @@ SUBJECTS: dict[str, dict[str, Builder]] = {
             _stored(wh, "funnel_detail.exposures", days),
             _stored(wh, "funnel_mart.audience_by_segment", days),
         ),
-        # Audience and reach come from one expansion of the stored detail, which
-        # is cheaper than joining the stored audience cube cell by cell.
         "funnel_mart.exposure_cube": lambda wh, days: marts.exposure_cube(
-            _stored(wh, "funnel_detail.exposures", days),
-            _stored(wh, "funnel_detail.customers", days),
+            _stored(wh, "funnel_detail.customers", days).unionByName(_stored(wh, "funnel_detail.exposures", days))
         ),
     },
     "register_marts": {

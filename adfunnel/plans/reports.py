@@ -136,8 +136,7 @@ def exposure_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach and rate over all 64 K6 subsets per day."""
-    log = read_log(spark, data_dir)
-    return marts.exposure_cube(detail.exposure_detail(log), detail.customer_detail(log))
+    return marts.exposure_cube(detail.profiled_events(read_log(spark, data_dir)))
 
 
 def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def test_impressions_without_audience_drop_out(spark):
     ])
     customers, exposures = detail.customer_detail(log), detail.exposure_detail(log)
     assert marts.exposure_by_source(exposures, marts.audience_by_source(customers)).count() == 0
-    assert marts.exposure_cube(exposures, customers).count() == 0
+    assert marts.exposure_cube(customers.unionByName(exposures)).count() == 0
 
 
 def test_cube_total_counts_a_device_once(spark):
@@ -63,12 +63,11 @@ def test_null_gender_keeps_64_distinct_cells(spark):
 def test_exposure_cube_rates_match_audience_cells(spark):
     log = log_rows(spark, _targets(spark, ["a", "b"]) + _targets(spark, ["a"], status="03"))
     customers, exposures = detail.customer_detail(log), detail.exposure_detail(log)
-    cube = marts.exposure_cube(exposures, customers)
+    cube = marts.exposure_cube(customers.unionByName(exposures))
     assert cube.count() == 64
     assert {r["exposure_rates"] for r in cube.collect()} == {0.5}
-    stored = marts.audience_cube(customers)
-    reused = marts.exposure_cube(exposures, customers, audience=stored)
-    assert reused.exceptAll(cube).count() == 0 and cube.exceptAll(reused).count() == 0
+    audience = {r["grouping_id"]: r["user_count"] for r in marts.audience_cube(customers).collect()}
+    assert all(r["exposure_count"] / audience[r["grouping_id"]] == r["exposure_rates"] for r in cube.collect())
 
 
 def test_platform_labels(spark):

@@ -89,7 +89,7 @@ def test_hot_session_is_split_over_tasks(spark):
 
 
 @pytest.mark.parametrize("name", ["bidding_detail", "exposure_with_profile", "customer_exposure_trace",
-                                  "exposure_by_segment", "exposure_cube", "audience_cube"])
+                                  "exposure_by_segment"])
 def test_growing_joins_never_broadcast_even_under_a_large_threshold(spark, sf001, name):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(1 << 30))
@@ -104,6 +104,15 @@ def test_growing_joins_never_broadcast_even_under_a_large_threshold(spark, sf001
     assert all("LeftSemi" in line for line in broadcasts)
 
 
+@pytest.mark.parametrize("name", ["audience_cube", "exposure_cube"])
+def test_cubes_read_the_log_once(spark, sf001, name):
+    cube = getattr(reports, name)(spark, sf001)
+    cube.collect()
+    final = _plan(cube).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "isFinalPlan=true" in final
+
+
 def test_reading_the_log_deals_rows_out_only_when_asked(spark, sf001):
     assert "RoundRobinPartitioning" not in _plan(read_log(spark, sf001))
     assert "RoundRobinPartitioning" in _plan(read_log(spark, sf001, partitions=5))
