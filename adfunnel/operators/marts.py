@@ -235,13 +235,12 @@ def _running_totals(daily: DataFrame, keys: Sequence[str], measure: str) -> Data
     Groups are already one row per day, so each window partition holds at
     most one row per calendar day, however many events the group had.
     """
-    last_day = daily.agg(F.max(DAY)).first()[0]
-    if last_day is None:
-        return daily
-    as_date = F.to_date(F.col("__first"), "yyyyMMdd")
+    last_day = daily.agg(F.max(DAY)).scalar()
+    first, last = (F.to_date(F.col(c), "yyyyMMdd") for c in ("__first", "__last"))
     spine = (
         daily.groupBy(*keys).agg(F.min(DAY).alias("__first"))
-        .select(*keys, F.explode(F.sequence(as_date, F.to_date(F.lit(last_day), "yyyyMMdd"))).alias("__d"))
+        .withColumn("__last", last_day)
+        .select(*keys, F.explode(F.sequence(first, last)).alias("__d"))
         .select(*keys, F.date_format("__d", "yyyyMMdd").alias(DAY))
     )
     right = daily.select(*[F.col(c).alias(f"__r_{c}") for c in [DAY, *keys]], F.col(measure).alias("__m"))
