@@ -132,7 +132,8 @@ def write_days(rows: DataFrame, table: str, days: Iterable[str], cluster_by: Ite
     days = list(days)
     seen = Observation(f"days_written_{uuid.uuid4().hex}")
     day = F.col(DAY)
-    stray = F.raise_error(F.concat(F.lit(f"{table}: a row's day isn't among those to replace: "), F.coalesce(day, F.lit("NULL"))))
+    problem = F.lit(f"{table}: a row's day isn't among those to replace: ")
+    stray = F.raise_error(F.concat(problem, F.coalesce(day, F.lit("NULL"))))
     rows = rows.withColumn(DAY, F.when(day.isin(days), day).otherwise(stray))
     observed = rows.observe(seen, F.collect_set(F.col(DAY)).alias("days"))
     overwrite_partitions(observed, table, cluster_by=list(cluster_by))

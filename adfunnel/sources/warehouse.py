@@ -204,7 +204,8 @@ def clear_days(spark: SparkSession, table: str, days: Iterable[str]) -> None:
     """
     stored = set(stored_days(spark, table))
     columns = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in spark.read.table(table).schema if f.name != DAY
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+        for f in spark.read.table(table).schema if f.name != DAY
     )
     for day in days:
         if day not in stored:
