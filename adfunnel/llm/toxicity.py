@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -35,6 +35,8 @@ FOLD = str.maketrans(
 )
 #: A term is a word or the start of a word with so many letters.
 STEM_LETTERS = range(4, 9)
+#: An exception phrase has at most so many words, one of which holds a term.
+PHRASE_WORDS = 4
 
 
 def folded(text: str | None) -> str:
@@ -68,11 +70,13 @@ def matched_weight(text: str, automaton: ahocorasick.Automaton | None) -> float:
     if automaton is None:
         return 0.0
     found = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(text)]
-    spared = [(start, end) for start, end, weight in found if weight is None]
-    return sum(
-        weight for start, end, weight in found
-        if weight is not None and not any(a <= start and end <= b for a, b in spared)
-    )
+    total, spared = 0.0, len(text)  # from the last match back: where the exception phrases that reach this far start
+    for start, end, weight in sorted(found, key=lambda match: (-match[1], match[2] is not None)):
+        if weight is None:
+            spared = min(spared, start)
+        elif start < spared:
+            total += weight
+    return total
 
 
 def _terms(text: str) -> set[str]:
@@ -84,27 +88,39 @@ def _terms(text: str) -> set[str]:
     return out
 
 
-def _term_counts(rows: DataFrame) -> DataFrame:
-    """In how many toxic and other documents of ``rows(text, toxic)`` each term stands."""
+def _phrases(text: str, terms: frozenset[str]) -> set[str]:
+    """The word sequences of a folded text in which a word holds one of the terms."""
+    words = text.split()
+    holders = {word for word in set(words) if not terms.isdisjoint(_terms(word))}
+    return {
+        f" {' '.join(words[start:start + size])} "
+        for at, word in enumerate(words) if word in holders
+        for size in range(1, PHRASE_WORDS + 1)
+        for start in range(max(0, at - size + 1), min(at, len(words) - size) + 1)
+    }
+
+
+def _document_counts(rows: DataFrame, parts: Callable[[str], set[str]]) -> DataFrame:
+    """In how many toxic and other documents of ``rows(text, toxic)`` each of the folded text's ``parts`` stands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
 
         def told() -> pa.RecordBatch:
-            terms = list(counts[0].keys() | counts[1].keys())
-            numbers = [pa.array([counts[k][t] for t in terms], pa.int64()) for k in (0, 1)]
-            return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *numbers], ["term", "clean", "toxic"])
+            found = list(counts[0].keys() | counts[1].keys())
+            numbers = [pa.array([counts[k][x] for x in found], pa.int64()) for k in (0, 1)]
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), *numbers], ["part", "clean", "toxic"])
 
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-                counts[int(toxic.as_py())].update(_terms(folded(text.as_py())))
+                counts[int(toxic.as_py())].update(parts(folded(text.as_py())))
             if len(counts[0]) > 1_000_000:
                 yield told()
                 counts = Counter(), Counter()
         yield told()
 
     return (
-        rows.select("text", "toxic").mapInArrow(run, "term string, clean long, toxic long")
-        .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        rows.select("text", "toxic").mapInArrow(run, "part string, clean long, toxic long")
+        .groupBy("part").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
 
 
@@ -137,12 +153,15 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> n
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
     max_documents: int = 20_000, min_toxic: int = 5, min_odds: float = 8.0, exceptions: tuple[str, ...] = (),
+    min_clean: int = 5,
 ) -> Lexicon:
-    """Learn terms, weights and scale from at most ``max_documents`` labelled documents.
+    """Learn terms, weights, exception phrases and scale from at most ``max_documents`` labelled documents.
 
     A term needs ``min_toxic`` toxic documents and odds of toxic to other documents
     that are ``min_odds`` times the usual.  A longer term whose beginning is one
-    already isn't listed again.  ``exceptions`` are phrases in which terms don't count.
+    already isn't listed again.  Terms don't count in a phrase that stands in
+    ``min_clean`` other documents and is no likelier in toxic ones, nor in the phrases
+    given as ``exceptions``.
     Rows with a NULL key, label or text teach nothing.  Without toxic documents the
     lexicon is empty and every score 0.
     """
@@ -157,14 +176,21 @@ def learn_lexicon(
         return Lexicon({})
     odds = ((F.col("toxic") + 0.5) / toxic) / ((F.col("clean") + 0.5) / (clean + 1))
     found = (
-        _term_counts(rows).withColumn("odds", odds).where((F.col("toxic") >= min_toxic) & (F.col("odds") >= min_odds))
-        .select("term", "odds").collect()
+        _document_counts(rows, _terms).withColumn("odds", odds).where((F.col("toxic") >= min_toxic) & (F.col("odds") >= min_odds))
+        .select("part", "odds").collect()
     )
     terms: dict[str, float] = {}
-    for row in sorted(found, key=lambda r: (len(r["term"]), r["term"])):
-        if not any(row["term"][:size] in terms for size in range(2, len(row["term"]))):
-            terms[row["term"]] = math.log(row["odds"])
-    lexicon = Lexicon(terms, [folded(x) for x in exceptions])
+    for row in sorted(found, key=lambda r: (len(r["part"]), r["part"])):
+        if not any(row["part"][:size] in terms for size in range(2, len(row["part"]))):
+            terms[row["part"]] = math.log(row["odds"])
+    if not terms:
+        return Lexicon({})
+    listed = frozenset(terms)
+    harmless = (
+        _document_counts(rows, lambda text: _phrases(text, listed)).where((F.col("clean") >= min_clean) & (odds <= 1))
+        .select("part").collect()
+    )
+    lexicon = Lexicon(terms, sorted({row["part"] for row in harmless} | {folded(x) for x in exceptions}))
     weighed = rows.select("key", "toxic").join(_weighted(rows, lexicon), "key").where("weight > 0").select("weight", "words", "toxic").toPandas()
     if len(weighed):
         features = np.column_stack([np.ones(len(weighed)), np.log(weighed["weight"]), np.log1p(weighed["words"])])

@@ -170,6 +170,17 @@ def test_toxicity_sees_through_disguises_and_spares_exceptions(spark):
     assert toxicity.folded("grуmbl3") == " grymble "
 
 
+def test_phrases_of_harmless_documents_are_learned_as_exceptions(spark):
+    ends = {0: " grumbleword", 1: " grumbleword", 2: " grumbleword soup"}  # made up for the test
+    texts = [f"{text}{ends.get(i % 40, '')} {text[::-1]}" for i, text in enumerate(made_up_texts(8, 800))]
+    labels = spark.createDataFrame([(i + 1, int(i % 40 < 2)) for i in range(800)], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(documents(spark, texts), labels)
+    assert " grumbleword soup " in lexicon.exceptions
+    probes = ["a grumbleword soup for two", "a grumbleword for two", "grumbleword soup for a grumbleword"]
+    scores = [r["score"] for r in toxicity.toxicity_scores(documents(spark, probes), lexicon).orderBy("doc_id").collect()]
+    assert scores[0] == 0 and min(scores[1:]) > 0.5
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(8)
     kinds = {"aa": ["kra", "tok", "zun", "pik"], "bb": ["elo", "mia", "sua", "neo"]}
