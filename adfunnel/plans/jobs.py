@@ -33,10 +33,10 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every subject over the log's whole day range; return the stored exposure-by-source mart."""
+    """Bring every subject up to date over the log's whole day range; return the stored exposure-by-source mart."""
     wh, days = shared_warehouse(spark, data_dir)
     if days:
-        pipelines.backfill_all(wh, days[0], days[-1])
+        pipelines.backfill_all(wh, days[0], days[-1], changed_only=True)
     return W.scan_table(spark, wh.table("funnel_mart.exposure_by_source"), days=days)
 
 
@@ -65,8 +65,7 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store customer detail, replacing the days that the log holds, and read them back."""
     wh, days = shared_warehouse(spark, data_dir)
     table = wh.table("funnel_detail.customers")
-    W.clear_days(spark, table, days)
-    W.overwrite_partitions(detail.customer_detail(_raw(wh, days), single_parse=True), table)
+    W.publish_days(detail.customer_detail(_raw(wh, days), single_parse=True), table, days)
     return W.scan_table(spark, table, days=days)
 
 

@@ -11,16 +11,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators import bidding, detail, marts
 from adfunnel.schemas import DAY
 from adfunnel.sources.jdbc import JdbcConnection, export_jdbc
-from adfunnel.sources.warehouse import Warehouse, clear_days, overwrite_partitions, scan_table
+from adfunnel.sources.warehouse import Warehouse, day_states, overwrite_partitions, publish_days, scan_table
 
 RAW_LOG = "funnel_raw.session_log"
 # Order of rows within each stored day of the raw log: by stage, then session.
@@ -112,6 +111,18 @@ SUBJECTS: dict[str, dict[str, Builder]] = {
     },
 }
 
+# The stored tables that each output is computed from, day by day; the raw log where none is named.
+SOURCES = {
+    "funnel_detail.registered_users": ["funnel_detail.registrations"],
+    "funnel_mart.audience_by_source": ["funnel_detail.customers"],
+    "funnel_mart.audience_by_segment": ["funnel_detail.customers"],
+    "funnel_mart.audience_cube": ["funnel_detail.customers"],
+    "funnel_mart.exposure_by_source": ["funnel_detail.exposures", "funnel_mart.audience_by_source"],
+    "funnel_mart.exposure_by_segment": ["funnel_detail.exposures", "funnel_mart.audience_by_segment"],
+    "funnel_mart.exposure_cube": ["funnel_detail.customers", "funnel_detail.exposures"],
+    "funnel_mart.registrations_by_platform": ["funnel_detail.registered_users"],
+}
+
 # Subjects in dependency order: a subject only reads tables of earlier ones.
 SUBJECT_ORDER = ["customer", "exposure", "show", "bidding", "register", "customer_marts", "exposure_marts",
                  "register_marts", "funnel_marts"]
@@ -119,43 +130,21 @@ SUBJECT_ORDER = ["customer", "exposure", "show", "bidding", "register", "custome
 DETAIL_SUBJECTS = SUBJECT_ORDER[:5]
 
 
-def write_days(rows: DataFrame, table: str, days: Iterable[str], cluster_by: Iterable[str] = ()) -> list[str]:
-    """Replace ``days`` of ``table`` with ``rows``; days without rows are cleared.
-
-    A row of any other day fails the write, which then leaves the table as it was.
-    The days actually written are observed during the write itself (a set of
-    at most ``len(days)`` strings), so the rows are computed only once.  Where
-    the observed metric cannot be read back (inside a streaming micro-batch),
-    the days are taken from a distinct-day query over the same rows instead.
-    Returns the days that were cleared.
-    """
-    days = list(days)
-    seen = Observation(f"days_written_{uuid.uuid4().hex}")
-    day = F.col(DAY)
-    problem = F.lit(f"{table}: a row's day isn't among those to replace: ")
-    stray = F.raise_error(F.concat(problem, F.coalesce(day, F.lit("NULL"))))
-    rows = rows.withColumn(DAY, F.when(day.isin(days), day).otherwise(stray))
-    observed = rows.observe(seen, F.collect_set(F.col(DAY)).alias("days"))
-    overwrite_partitions(observed, table, cluster_by=list(cluster_by))
-    try:
-        written = set(seen.get.get("days") or [])
-    except Exception:
-        written = {r[0] for r in rows.select(DAY).distinct().collect()}
-    empty = [d for d in days if d not in written]
-    clear_days(rows.sparkSession, table, empty)
-    return empty
-
-
-def backfill(wh: Warehouse, subject: str, begin: str, end: str) -> dict[str, list[str]]:
+def backfill(wh: Warehouse, subject: str, begin: str, end: str, changed_only: bool = False) -> dict[str, list[str]]:
     """Recompute every table of ``subject`` for the days from ``begin`` to ``end``.
 
     Returns, per table, the days that became empty and were cleared.
     """
-    return backfill_days(wh, subject, days_between(begin, end))
+    return backfill_days(wh, subject, days_between(begin, end), changed_only)
+
 
+def backfill_days(wh: Warehouse, subject: str, days: Iterable[str], changed_only: bool = False) -> dict[str, list[str]]:
+    """Recompute every table of ``subject`` for the given (not necessarily contiguous) days.
 
-def backfill_days(wh: Warehouse, subject: str, days: Iterable[str]) -> dict[str, list[str]]:
-    """Recompute every table of ``subject`` for the given (not necessarily contiguous) days."""
+    Each day is stored with marks of the source days that it was computed from.  With
+    ``changed_only``, a day whose marks are still the same is left alone; after a change
+    of the code that computes a table, run without it once.
+    """
     if subject not in SUBJECTS:
         raise KeyError(f"unknown subject {subject!r}; use one of {SUBJECT_ORDER}")
     days = sorted(set(days))
@@ -163,15 +152,24 @@ def backfill_days(wh: Warehouse, subject: str, days: Iterable[str]) -> dict[str,
         days_between(day, day)
     cleared = {}
     for table, build in SUBJECTS[subject].items():
-        cleared[table] = write_days(build(wh, days), wh.table(table), days)
+        states = day_states(wh)
+        stored = states.get(table.split(".")[1], {})
+        inputs = {day: _marks(states, table, day) for day in days}
+        wanted = [day for day in days if not changed_only or stored.get(day, ("", None))[1] != inputs[day]]
+        cleared[table] = publish_days(build(wh, wanted), wh.table(table), wanted, inputs=inputs) if wanted else []
     return cleared
 
 
-def backfill_all(wh: Warehouse, begin: str, end: str) -> dict[str, list[str]]:
+def _marks(states: dict[str, dict[str, tuple[str, str | None]]], table: str, day: str) -> str:
+    names = [source.split(".")[1] for source in SOURCES.get(table, [RAW_LOG])]
+    return " ".join(f"{name}:{states.get(name, {}).get(day, ('', None))[0]}" for name in names)
+
+
+def backfill_all(wh: Warehouse, begin: str, end: str, changed_only: bool = False) -> dict[str, list[str]]:
     """Backfill every subject, in dependency order."""
     cleared = {}
     for subject in SUBJECT_ORDER:
-        cleared.update(backfill(wh, subject, begin, end))
+        cleared.update(backfill(wh, subject, begin, end, changed_only))
     return cleared
 
 
@@ -220,7 +218,7 @@ def load_landed_log(wh: Warehouse, log: DataFrame) -> list[str]:
     known = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.table(RAW_LOG)}").where(F.col("key") == LANDED).first()
     if known is None or known["value"] != landed:
         _mark_landed(wh, "")
-        write_days(log, wh.table(RAW_LOG), days, cluster_by=RAW_CLUSTER)
+        publish_days(log, wh.table(RAW_LOG), days, cluster_by=RAW_CLUSTER)
         _mark_landed(wh, landed)
     return days
 
@@ -236,7 +234,7 @@ def merge_log(wh: Warehouse, new: DataFrame, days: Iterable[str]) -> None:
     stored = _log(wh, days)
     new = new.where(F.col(DAY).isin(days)).select(*stored.columns)
     _mark_landed(wh, "")
-    write_days(stored.exceptAll(new).unionByName(new), wh.table(RAW_LOG), days, cluster_by=RAW_CLUSTER)
+    publish_days(stored.exceptAll(new).unionByName(new), wh.table(RAW_LOG), days, cluster_by=RAW_CLUSTER)
 
 
 def _mark_landed(wh: Warehouse, landed: str) -> None:

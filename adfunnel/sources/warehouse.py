@@ -5,12 +5,18 @@ Three layers hold the tables: ``funnel_raw`` (the raw log), ``funnel_detail``
 locations under a warehouse root, so any session pointed at the same root
 (and the same optional database prefix) reads and writes them by name.
 
-Writes follow three rules:
-
+A day is replaced in two steps.  Its rows are first written to a new folder under the
+table, which no reader looks at.  Only when they are complete does the day's partition
+switch to that folder.  A run that dies at any point leaves each day as it was or as it
+should be, and a job may read the days that it replaces.  A small log beside the
+folders tells which one holds each day, for sessions whose catalog starts empty.
+Replaced folders stay for readers that still use them; :func:`superseded_folders`
+lists them for the storage's own clean-up.
+
+* :func:`publish_days` replaces the named days, and clears those without rows;
 * :func:`overwrite_partitions` replaces exactly the days present in the new
-  rows and keeps every other day (dynamic partition overwrite);
-* :func:`replace_day` replaces one named day, and clears it when the new
-  rows are empty;
+  rows and keeps every other day;
+* :func:`replace_day` replaces one named day;
 * :func:`append_partitions` adds rows, so a rerun duplicates them.
 
 Columns are always matched by name, never by position.
@@ -18,15 +24,21 @@ Columns are always matched by name, never by position.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+import re
+import time
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.schemas import DAY, LAYERS, TABLES, table_columns, table_ddl
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Under a table's location: one folder for each write, and the log of which day lies in which.
+_FOLDERS, _LOG = ".days", ".days/log"
+# ``folder`` is NULL for a cleared day; ``inputs`` names what a day was computed from, if known.
+_LOG_SCHEMA = f"{DAY} string, folder string, at bigint, inputs string"
 
 
 class Warehouse:
@@ -71,21 +83,32 @@ class Warehouse:
 def create_warehouse(spark: SparkSession, root: str, prefix: str = "", recover: bool = True) -> Warehouse:
     """Declare the three layers and every day-partitioned table of the layout.
 
-    Idempotent: existing databases and tables are kept, and with ``recover``
-    the day partitions already present on storage are registered (skip it
-    only for a root known to be new and empty).
+    Idempotent: existing databases and tables are kept.  With ``recover``, tables that
+    the catalog doesn't know yet get the day partitions already present on storage
+    (skip it only for a root known to be new and empty).
     """
     wh = Warehouse(spark, root, prefix)
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database(layer)} LOCATION '{wh.location(layer)}'")
+    declared = []
     for name in TABLES:
         layer, short = name.split(".", 1)
+        if spark.catalog.tableExists(wh.table(name)):
+            continue
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({table_ddl(name)}) "
             f"USING parquet PARTITIONED BY ({DAY}) LOCATION '{wh.location(layer, short)}'"
         )
-        if recover:
+        declared.append(name)
+    if recover and declared:
+        published = _published(spark, [f"{wh.root}/{wh.prefix}*.db/*/{_LOG}"])
+        found = {}
+        for row in published.collect() if published else []:
+            found.setdefault(row["location"].rpartition("/")[2], {})[row[DAY]] = row["folder"]
+        for name in declared:
+            layer, short = name.split(".", 1)
             _recover_partitions(spark, wh.table(name))
+            _switch_days(spark, wh.table(name), wh.location(layer, short), found.get(short, {}))
     return wh
 
 
@@ -130,64 +153,140 @@ def scan_table(
     return df.selectExpr(*exprs) if exprs else df
 
 
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+def _location(spark: SparkSession, table: str) -> str:
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return about["data_type"].rstrip("/")
+
+
+def _published(spark: SparkSession, logs: list[str]) -> DataFrame | None:
+    """The latest log entry of each table location and day; None where nothing was published yet."""
     try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
+        entries = spark.read.schema(_LOG_SCHEMA).json(logs)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    location = F.substring_index("_metadata.file_path", f"/{_LOG}/", 1).alias("location")
+    latest = F.max_by(F.struct("folder", "at", "inputs"), "at").alias("entry")
+    return entries.groupBy(location, DAY).agg(latest).select("location", DAY, "entry.*")
+
+
+def _write_log(spark: SparkSession, location: str, folders: Mapping[str, str | None], inputs: Mapping[str, str]) -> None:
+    at = time.time_ns()
+    days = F.map_from_arrays(F.array(*map(F.lit, folders)), F.array(*map(F.lit, folders.values())).cast("array<string>"))
+    sources = F.create_map(*[F.lit(text) for pair in inputs.items() for text in pair]) if inputs else F.lit(None).cast("map<string,string>")
+    entries = spark.range(0, 1, 1, 1).select(F.explode(days).alias(DAY, "folder"), F.lit(at).alias("at"), sources.alias("inputs"))
+    entries.withColumn("inputs", F.col("inputs")[F.col(DAY)]).write.mode("append").json(f"{location}/{_LOG}")
+
+
+def _switch_days(spark: SparkSession, table: str, location: str, folders: Mapping[str, str | None]) -> None:
+    """Point each day's partition to its new folder, one day in one step; remove days that have none."""
+    known = set(stored_days(spark, table))
+    new, gone = [], []
+    for day, folder in folders.items():
+        partition = f"PARTITION ({DAY} = '{_day_literal(day)}')"
+        place = f"LOCATION '{location}/{_FOLDERS}/{folder}/{DAY}={day}'"
+        if folder and day in known:
+            spark.sql(f"ALTER TABLE {table} {partition} SET {place}")
+        elif folder:
+            new.append(f"{partition} {place}")
+        elif day in known:
+            gone.append(partition)
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(gone)}")
 
 
 def _by_name(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    names = spark.read.table(table).columns
-    missing = [c for c in names if c not in df.columns]
+    fields = spark.read.table(table).schema.fields
+    missing = [f.name for f in fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"rows for {table} lack columns {missing}")
-    return df.select(*names)
-
-
-def overwrite_partitions(
-    df: DataFrame, table: str, rebalance: bool = True, cluster_by: Sequence[str] = ()
-) -> None:
-    """Replace the days present in ``df`` and keep all other days of ``table``.
-
-    ``rebalance`` lets AQE size the write tasks per day, so a day is written
-    as a few well-filled files however the rows were partitioned upstream.
-    ``cluster_by`` sorts each write task's rows by these columns (after the
-    day), so Parquet row-group statistics let later filters on them skip
-    most of a day's data.
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def _write_folder(rows: DataFrame, location: str) -> tuple[str, set[str]]:
+    """Write rows to a new folder under ``location``; return its name and the days it holds."""
+    folder = uuid.uuid4().hex
+    path = f"{location}/{_FOLDERS}/{folder}"
+    rows.write.partitionBy(DAY).parquet(path)
+    files = rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles()
+    return folder, {re.search(f"/{DAY}=([^/]*)/", file)[1] for file in files}
+
+
+def publish_days(
+    df: DataFrame, table: str, days: Iterable[str] | None = None, rebalance: bool = True,
+    cluster_by: Sequence[str] = (), inputs: Mapping[str, str] | None = None,
+) -> list[str]:
+    """Replace ``days`` of ``table`` with the rows of ``df``, and clear those without rows.
+
+    Without ``days``, the days present in ``df`` are replaced.  A row of another day, or
+    of none, fails the write, which then leaves the table as it was.  ``rebalance`` lets
+    AQE size the write tasks per day, so a day is written as a few well-filled files
+    however the rows were partitioned upstream.  ``cluster_by`` sorts each write task's
+    rows by these columns (after the day), so Parquet row-group statistics let later
+    filters on them skip most of a day's data.  ``inputs`` is kept in the log for each
+    day; see :func:`day_states`.  Returns the days that were cleared.
     """
     spark = df.sparkSession
-    rows = _by_name(spark, df, table)
+    days = None if days is None else sorted(set(days))
+    day = F.col(DAY)
+    known = day.isNotNull() if days is None else day.isin(days)
+    problem = F.lit(f"{table}: a row's day isn't among those to replace: ")
+    stray = F.raise_error(F.concat(problem, F.coalesce(day, F.lit("NULL"))))
+    rows = _by_name(spark, df, table).withColumn(DAY, F.when(known, day).otherwise(stray))
     if rebalance:
         rows = rows.hint("rebalance", DAY)
     if cluster_by:
         rows = rows.sortWithinPartitions(DAY, *cluster_by)
-    with _dynamic_overwrite(spark):
-        rows.write.insertInto(table, overwrite=True)
+    location = _location(spark, table)
+    folder, found = _write_folder(rows, location)
+    folders = {d: folder if d in found else None for d in (days or sorted(found))}
+    _publish(spark, table, location, folders, inputs or {})
+    return [d for d, f in folders.items() if f is None]
+
+
+def _publish(spark: SparkSession, table: str, location: str, folders: Mapping[str, str | None], inputs: Mapping[str, str]) -> None:
+    if folders:
+        for day in folders:
+            _day_literal(day)
+        _write_log(spark, location, folders, inputs)
+        _switch_days(spark, table, location, folders)
+
+
+def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = True, cluster_by: Sequence[str] = ()) -> None:
+    """Replace the days present in ``df`` and keep all other days of ``table``; see :func:`publish_days`."""
+    publish_days(df, table, None, rebalance, cluster_by)
 
 
 def replace_day(df: DataFrame, table: str, day: str) -> None:
     """Replace one day of ``table`` with ``df``'s rows; an empty ``df`` clears the day.
 
-    Rows of another day, or of none, raise an error before anything is written.
+    Rows of another day, or of none, raise an error and change nothing.
     """
-    spark = df.sparkSession
-    if other := df.where(~F.col(DAY).eqNullSafe(day)).select(DAY).first():
-        raise ValueError(f"rows of day {other[0]} can't replace day {day}")
-    data_cols = [c for c in spark.read.table(table).columns if c != DAY]
-    rows = _by_name(spark, df, table).select(*data_cols)
-    view = f"__replace_{abs(hash((table, day)))}"
-    rows.createOrReplaceTempView(view)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({DAY} = '{_day_literal(day)}') "
-            f"SELECT {', '.join(data_cols)} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    publish_days(df, table, [_day_literal(day)])
+
+
+def day_states(wh: Warehouse) -> dict[str, dict[str, tuple[str, str | None]]]:
+    """For each table, by its name without the layer: a mark for each day that every write changes, and its ``inputs``."""
+    published = _published(wh.spark, [f"{wh.root}/{wh.prefix}*.db/*/{_LOG}"])
+    states: dict[str, dict[str, tuple[str, str | None]]] = {}
+    for row in published.collect() if published else []:
+        states.setdefault(row["location"].rpartition("/")[2], {})[row[DAY]] = (f"{row['folder']}-{row['at']}", row["inputs"])
+    return states
+
+
+def superseded_folders(spark: SparkSession, table: str) -> DataFrame:
+    """Folders of replaced and cleared days of ``table``, which only readers that started before still need."""
+    location = _location(spark, table)
+    current = _published(spark, [f"{location}/{_LOG}"])
+    if current is None:
+        return spark.createDataFrame([], "path string")
+    entries = spark.read.schema(_LOG_SCHEMA).json(f"{location}/{_LOG}").where("folder is not null").select(DAY, "folder").distinct()
+    return entries.join(current, [DAY, "folder"], "left_anti").select(
+        F.concat(F.lit(f"{location}/{_FOLDERS}/"), "folder", F.lit(f"/{DAY}="), DAY).alias("path")
+    )
 
 
 def stored_days(spark: SparkSession, table: str) -> list[str]:
@@ -197,28 +296,30 @@ def stored_days(spark: SparkSession, table: str) -> list[str]:
 
 
 def clear_days(spark: SparkSession, table: str, days: Iterable[str]) -> None:
-    """Remove the rows and the partitions of the given days of ``table``, where it has them.
-
-    Dropping a partition of a table with its own location would leave the files, and the
-    day would come back with the next :func:`create_warehouse`, so it is emptied first.
-    """
+    """Remove the given days of ``table``, where it has them."""
     stored = set(stored_days(spark, table))
-    columns = ", ".join(
-        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-        for f in spark.read.table(table).schema if f.name != DAY
-    )
-    for day in days:
-        if day not in stored:
-            continue
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({DAY} = '{_day_literal(day)}') SELECT {columns} WHERE false"
-        )
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({DAY} = '{_day_literal(day)}')")
+    _publish(spark, table, _location(spark, table), {day: None for day in days if day in stored}, {})
 
 
 def append_partitions(df: DataFrame, table: str) -> None:
-    """Append rows to their days; running twice stores them twice."""
-    _by_name(df.sparkSession, df, table).write.insertInto(table, overwrite=False)
+    """Append rows to their days; running twice stores them twice.
+
+    The rows are written once to a new folder.  Days that the table lacks switch to it;
+    for the others the written rows are copied to the day's own folder.
+    """
+    spark = df.sparkSession
+    location = _location(spark, table)
+    rows = _by_name(spark, df, table).where(F.col(DAY).isNotNull())
+    folder, found = _write_folder(rows, location)
+    known = found & set(stored_days(spark, table))
+    if known:
+        written = spark.read.schema(rows.schema).parquet(f"{location}/{_FOLDERS}/{folder}")
+        written.where(F.col(DAY).isin(sorted(known))).select(*rows.columns).write.insertInto(table, overwrite=False)
+    published = _published(spark, [f"{location}/{_LOG}"]) if known else None
+    places = {row[DAY]: row["folder"] for row in published.collect()} if published else {}
+    if again := {day: places[day] for day in known if places.get(day)}:
+        _write_log(spark, location, again, {})
+    _publish(spark, table, location, {day: folder for day in sorted(found - known)}, {})
 
 
 def snapshot_table(

@@ -47,7 +47,7 @@ def test_replace_day_with_empty_rows_clears_it(spark, wh):
     W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
     other = detail.customer_detail(_log(spark, {"20240301": ["x"]}))
     before = spark.read.table(table).count()
-    with pytest.raises(ValueError, match="20240301"):
+    with pytest.raises(Exception, match="20240301"):
         W.replace_day(other, table, "20240302")
     assert spark.read.table(table).count() == before
     W.replace_day(other.limit(0), table, "20240302")
@@ -92,7 +92,7 @@ def test_rows_of_other_days_fail_the_write_and_change_nothing(spark, wh):
     table = wh.table("customers")
     W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
     with pytest.raises(Exception, match="isn't among those to replace: 20240302"):
-        pipelines.write_days(
+        W.publish_days(
             detail.customer_detail(_log(spark, {"20240301": ["x"], "20240302": ["y"]})), table, ["20240301"]
         )
     assert sorted(r["device_num"] for r in wh.read("customers").collect()) == ["a", "b"]
@@ -116,6 +116,45 @@ def test_a_landed_log_is_stored_once(spark, wh, scratch_root):
     assert sorted(r["device_num"] for r in wh.read("session_log").collect()) == ["a", "b"]
 
 
+def test_a_run_that_dies_before_publishing_leaves_the_old_day(spark, wh, monkeypatch):
+    table = wh.table("customers")
+    W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a"], "20240302": ["b"]})), table)
+
+    def dies(*args):
+        raise KeyboardInterrupt
+
+    for step in ("_write_log", "_publish"):
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(W, step, dies)
+            W.publish_days(detail.customer_detail(_log(spark, {"20240301": ["x"]})), table, ["20240301", "20240302"])
+        assert sorted(r["device_num"] for r in wh.read("customers").collect()) == ["a", "b"]
+
+
+def test_a_new_catalog_finds_the_published_days(spark, wh, monkeypatch):
+    table = wh.table("customers")
+    for devices in ({"20240301": ["a"], "20240302": ["b"], "20240303": ["c"]}, {"20240302": ["d"]}):
+        W.overwrite_partitions(detail.customer_detail(_log(spark, devices)), table)
+    W.clear_days(spark, table, ["20240303"])
+    # A run that dies after its log entry has published the day for every new catalog.
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(W, "_switch_days", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt))
+        W.replace_day(detail.customer_detail(_log(spark, {"20240301": ["e"]})), table, "20240301")
+    assert sorted(r["device_num"] for r in wh.read("customers").collect()) == ["a", "d"]
+    spark.sql(f"DROP TABLE {table}")
+    W.create_warehouse(spark, wh.root, wh.prefix)
+    assert sorted(r["device_num"] for r in wh.read("customers").collect()) == ["d", "e"]
+    left = [r["path"].rpartition("=")[2] for r in W.superseded_folders(spark, table).collect()]
+    assert sorted(left) == ["20240301", "20240302", "20240303"]
+
+
+def test_days_can_be_replaced_by_what_is_read_from_them(spark, wh):
+    table = wh.table("customers")
+    W.overwrite_partitions(detail.customer_detail(_log(spark, {"20240301": ["a", "b"]})), table)
+    W.overwrite_partitions(wh.read("customers").where("device_num = 'a'"), table)
+    W.append_partitions(wh.read("customers"), table)
+    assert [r["device_num"] for r in wh.read("customers").collect()] == ["a", "a"]
+
+
 def test_backfill_is_idempotent(spark, wh):
     pipelines.load_log(wh, _log(spark, {"20240301": ["a", "b"], "20240302": ["b"]}))
     for _ in range(2):
@@ -126,6 +165,25 @@ def test_backfill_is_idempotent(spark, wh):
         ("20240301", 2), ("20240302", 1)]
 
 
+def test_only_days_with_changed_inputs_are_computed_again(spark, wh):
+    pipelines.load_log(wh, _log(spark, {"20240301": ["a"], "20240303": ["b"]}))
+
+    def refreshed():
+        before = W.day_states(wh)
+        for subject in ("customer", "register", "customer_marts"):
+            pipelines.backfill(wh, subject, "20240301", "20240303", changed_only=True)
+        return {(table, day) for table, days in W.day_states(wh).items() for day in days if before.get(table, {}).get(day) != days[day]}
+
+    tables = ["customers", "registrations", "registered_users", "audience_by_source", "audience_by_segment", "audience_cube"]
+    assert refreshed() == {(table, day) for table in tables for day in ("20240301", "20240302", "20240303")}
+    assert refreshed() == set()
+    pipelines.merge_log(wh, _log(spark, {"20240303": ["c"]}).withColumn("release_req_id", F.lit("late")), ["20240303"])
+    assert refreshed() == {(table, "20240303") for table in tables}
+    assert {(r["bdp_day"], r["user_count"]) for r in wh.read("audience_by_source").collect()} == {("20240301", 1), ("20240303", 2)}
+    W.append_partitions(wh.read("customers").where("bdp_day = '20240301'"), wh.table("customers"))
+    assert refreshed() == {(table, "20240301") for table in tables if table == "customers" or table.startswith("audience")}
+
+
 def test_recent_days_cross_month_and_leap_day():
     assert pipelines.recent_days("20240301", 2) == ["20240228", "20240229", "20240301"]
 
