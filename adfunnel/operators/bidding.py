@@ -5,10 +5,16 @@ wins when a win notice for the same session arrives in the same business
 day; the notice's clearing price becomes the cost.  Where a session has several
 notices the latest one with a price counts, so a bid is charged once.  Bid types
 are matched exactly, so variants such as ``rtb`` or ``RMP`` drop out.
+
+A session that crosses midnight, or a notice that arrives late, leaves bid and notice
+in different days.  ``notice_days`` also accepts notices from so many days before and
+after the bid's.  Notices nearer to the bid's day go first, so bids that have a price on
+their own day keep it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -52,14 +58,23 @@ def settle_fixed_price(bids: DataFrame, code: str = BID_TYPE_FIXED_PRICE) -> Dat
     )
 
 
-def _clearing_prices(bids: DataFrame, code: str) -> DataFrame:
-    """The price of each session's latest win notice that has one; of equally late ones, the highest text."""
+def _clearing_prices(bids: DataFrame, code: str, notice_days: int = 0) -> DataFrame:
+    """The price of each session's latest win notice that has one; of equally late ones, the highest text.
+
+    With ``notice_days`` each notice also serves the days around its own, and the nearest goes first.
+    """
     is_notice = (F.col("bidding_type") == F.lit(code)) & (F.col("bidding_status") == F.lit(BID_STATUS_WIN_NOTICE))
     priced = bids.where(is_notice & F.col("bidding_price").isNotNull())
-    return one_per_session(priced, DAY, SESSION, epoch_millis(F.col("ct")), ["bidding_price"], ["__win_price"])
+    rank = epoch_millis(F.col("ct"))
+    if notice_days:
+        apart = F.explode(F.array(*map(F.lit, range(-notice_days, notice_days + 1)))).alias("__apart")
+        served = F.date_format(F.date_add(F.try_to_date(DAY, "yyyyMMdd"), F.col("__apart")), "yyyyMMdd")
+        priced = priced.select(SESSION, DAY, "ct", "bidding_price", apart).withColumn(DAY, served)
+        rank = F.struct((-F.abs("__apart")).alias("near"), rank.alias("time"))
+    return one_per_session(priced, DAY, SESSION, rank, ["bidding_price"], ["__win_price"])
 
 
-def settle_auctions(bids: DataFrame, code: str = BID_TYPE_AUCTION) -> DataFrame:
+def settle_auctions(bids: DataFrame, code: str = BID_TYPE_AUCTION, notice_days: int = 0) -> DataFrame:
     """Auction bids, each with the clearing price of its session on the same day.
 
     A notice with a price makes the bid won at that price; no notice, or only
@@ -68,7 +83,7 @@ def settle_auctions(bids: DataFrame, code: str = BID_TYPE_AUCTION) -> DataFrame:
     auction = bids.where(F.col("bidding_type") == F.lit(code))
     placed = auction.where(F.col("bidding_status") == F.lit(BID_STATUS_BID))
     joined = left_join_spread_nulls(
-        placed, _clearing_prices(bids, code), DAY, SESSION, ["release_req_id", "ct"]
+        placed, _clearing_prices(bids, code, notice_days), DAY, SESSION, ["release_req_id", "ct"]
     )
     won = F.col("__win_price").isNotNull()
     return joined.withColumns({
@@ -82,6 +97,7 @@ def settle_bids(
     fixed_code: str = BID_TYPE_FIXED_PRICE,
     auction_code: str = BID_TYPE_AUCTION,
     distinct: bool = False,
+    notice_days: int = 0,
 ) -> DataFrame:
     """Fixed-price and auction settlement in one join (the union of both rules).
 
@@ -101,7 +117,7 @@ def settle_bids(
         kept = [c for c in BIDDING_COLUMNS if c in left.columns] + ["__fixed"]
         left = left.select(*kept).dropDuplicates()
         spread_by = ["ct", "device_num", "aid", "bidding_price"]
-    prices = _clearing_prices(bids, auction_code)
+    prices = _clearing_prices(bids, auction_code, notice_days)
     joined = left_join_spread_nulls(left, prices, DAY, SESSION, spread_by, unmatched=F.col("__fixed"))
     fixed, won = F.col("__fixed"), F.col("__win_price").isNotNull()
     return joined.withColumns({
@@ -110,11 +126,24 @@ def settle_bids(
     }).select(*BIDDING_COLUMNS)
 
 
-def bidding_detail(log: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
+def _settled(log: DataFrame, days: Iterable[str] | None, distinct: bool, notice_days: int) -> DataFrame:
+    """Settled bids of ``days``, reading those days and the ones around them that notices may come from."""
+    if days is None:
+        return settle_bids(bid_events(log), distinct=distinct, notice_days=notice_days)
+    days = list(days)
+    around = {
+        (dt.datetime.strptime(day, "%Y%m%d") + dt.timedelta(days=apart)).strftime("%Y%m%d")
+        for day in days for apart in range(-notice_days, notice_days + 1)
+    }
+    settled = settle_bids(bid_events(log, sorted(around)), distinct=distinct, notice_days=notice_days)
+    return settled.where(F.col(DAY).isin(days))
+
+
+def bidding_detail(log: DataFrame, days: Iterable[str] | None = None, notice_days: int = 0) -> DataFrame:
     """All settled bids, fixed-price and auction, duplicates kept."""
-    return settle_bids(bid_events(log, days))
+    return _settled(log, days, False, notice_days)
 
 
-def bidding_detail_distinct(log: DataFrame, days: Iterable[str] | None = None) -> DataFrame:
+def bidding_detail_distinct(log: DataFrame, days: Iterable[str] | None = None, notice_days: int = 0) -> DataFrame:
     """Settled bids with whole-row duplicates removed (the stored bidding table)."""
-    return settle_bids(bid_events(log, days), distinct=True)
+    return _settled(log, days, True, notice_days)

@@ -89,15 +89,29 @@ def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total:
     )
 
 
-def attach_audience(facts: DataFrame, audience: DataFrame, keys: Sequence[str] = tuple(K3)) -> DataFrame:
+def attach_audience(
+    facts: DataFrame, audience: DataFrame, keys: Sequence[str] = tuple(K3), map_side_rows: int = 0
+) -> DataFrame:
     """Inner join that adds ``user_count``; rows with a NULL key or no audience drop out.
 
-    A K3 audience has one row per day and source, channel and device type, a
-    size bounded by configuration, so AQE may broadcast it once its measured
-    size passes the threshold.  Finer audiences (with demographic keys) grow
-    with the data and are always joined by sort-merge.
+    With ``map_side_rows`` the audience is computed first and counted.  If it has at most
+    so many rows, every task gets all of it and the facts aren't shuffled.  That suits
+    single events, of which one source may hold a third.  A larger audience is joined by
+    shuffles on both sides, where Spark can split a hot source's facts.
+
+    Without it nothing runs until the result is used.  AQE may then broadcast a K3 audience,
+    which has one row per day and source, channel and device type, once it has measured
+    it; finer audiences grow with the data and are always joined by sort-merge.
     """
     side = audience.select(DAY, *keys, "user_count")
+    if map_side_rows:
+        side = side.persist()
+        if side.count() <= map_side_rows:
+            return facts.join(F.broadcast(side), [DAY, *keys], "inner")
+        # A key that the audience isn't grouped by yet makes both inputs of the join shuffles.
+        cell = F.xxhash64(DAY, *keys)
+        joined = facts.withColumn("__cell", cell).join(side.withColumn("__cell", cell).hint("merge"), ["__cell", DAY, *keys], "inner")
+        return joined.drop("__cell")
     if set(keys) - set(K3):
         side = side.hint("merge")
     return facts.join(side, [DAY, *keys], "inner")

@@ -17,6 +17,8 @@ from adfunnel.operators import audit, bidding, conform, detail, marts
 from adfunnel.schemas import BID_PAYLOAD_KEYS, DAY, DEVICE_TYPE_CODES, HEAD, PROFILE_PAYLOAD_KEYS, STATUS_CODES
 from adfunnel.sources.inputs import read_employees, read_log, read_users
 
+# Audience cells that every task may hold at once; a cell takes some 100 bytes.
+MAP_SIDE_ROWS = 200_000
 SQL_DIR = Path(__file__).with_name("sql")
 
 
@@ -86,6 +88,11 @@ def settle_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bidding.settle_auctions(bidding.bid_events(read_log(spark, data_dir)))
 
 
+def settle_auctions_across_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled auction bids, with win notices from the day before and after where the bid's own day has none."""
+    return bidding.settle_auctions(bidding.bid_events(read_log(spark, data_dir)), notice_days=1)
+
+
 def bidding_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """All settled bids, duplicates kept."""
     return bidding.bidding_detail(read_log(spark, data_dir))
@@ -117,7 +124,7 @@ def attach_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression with the distinct-device audience of its day and K3."""
     log = read_log(spark, data_dir)
     audience = marts.audience_by_source(detail.customer_detail(log))
-    return marts.attach_audience(detail.show_detail(log), audience)
+    return marts.attach_audience(detail.show_detail(log), audience, map_side_rows=MAP_SIDE_ROWS)
 
 
 def exposure_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

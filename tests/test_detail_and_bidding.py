@@ -47,6 +47,21 @@ def test_settlement_rules(spark):
     ])
 
 
+def test_notices_of_neighbouring_days_settle_what_is_left(spark):
+    log = log_rows(spark, [
+        _bid("midnight", "RTB", "01", "10"), _bid("midnight", "RTB", "02", "7", day="20240302"),
+        _bid("early", "RTB", "01", "10"), _bid("early", "RTB", "02", "3", day="20240229"),
+        _bid("own", "RTB", "01", "10"), _bid("own", "RTB", "02", "5"), _bid("own", "RTB", "02", "9", day="20240302", ct=1709337600000),
+        _bid("far", "RTB", "01", "10"), _bid("far", "RTB", "02", "7", day="20240303"),
+        _bid("other", "RTB", "01", "10", day="20240302"),
+    ])
+    want = [("early", "3", "1"), ("far", "0", "0"), ("midnight", "7", "1"), ("own", "5", "1")]
+    for settle in (bidding.bidding_detail, bidding.bidding_detail_distinct):
+        assert _outcomes(settle(log, ["20240301"], notice_days=1)) == want
+    assert _outcomes(bidding.settle_auctions(bidding.bid_events(log), notice_days=1)) == sorted([*want, ("other", "0", "0")])
+    assert dict((s, c) for s, c, _ in _outcomes(bidding.bidding_detail(log, ["20240301"], notice_days=2)))["far"] == "7"
+
+
 def test_distinct_settlement_drops_whole_row_repeats(spark):
     log = _settlement_log(spark)
     u1, u2 = bidding.bidding_detail(log), bidding.bidding_detail_distinct(log.unionByName(log))

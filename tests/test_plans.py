@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 import pytest
 
-from adfunnel.operators import detail
+from adfunnel.operators import detail, marts
 from adfunnel.plans import reports
 from adfunnel.sources import warehouse as W
 from adfunnel.sources.inputs import read_log
@@ -67,10 +68,9 @@ def test_null_session_rows_spread_over_join_partitions(spark):
     assert joined.where(F.col("release_session").isNotNull() | F.col("v").isNotNull()).count() == 0
 
 
-def test_hot_session_is_split_over_tasks(spark):
-    hot = [{"release_session": "hot", "release_status": "03", "device_num": f"{i * 7919:x}"} for i in range(8000)]
-    others = [{"release_session": f"s{i}", "release_status": s} for i in range(200) for s in ("01", "03")]
-    log = log_rows(spark, hot + others).repartition(8)
+@contextmanager
+def skewed_at_2kb(spark):
+    """Spark splits partitions of a join from 2 KB on and never broadcasts."""
     settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
@@ -79,12 +79,40 @@ def test_hot_session_is_split_over_tasks(spark):
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        joined = detail.exposure_with_profile(log, detail.customer_detail(log))
-        joined.collect()
-        plan = _plan(joined)
+        yield
     finally:
         for key, value in previous.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_hot_session_is_split_over_tasks(spark):
+    hot = [{"release_session": "hot", "release_status": "03", "device_num": f"{i * 7919:x}"} for i in range(8000)]
+    others = [{"release_session": f"s{i}", "release_status": s} for i in range(200) for s in ("01", "03")]
+    log = log_rows(spark, hot + others).repartition(8)
+    with skewed_at_2kb(spark):
+        joined = detail.exposure_with_profile(log, detail.customer_detail(log))
+        joined.collect()
+        plan = _plan(joined)
+    assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_impressions_meet_a_small_audience_without_a_shuffle(spark, sf001):
+    joined = reports.attach_audience(spark, sf001)
+    joined.collect()
+    # What the audience itself was computed by stands below its in-memory table.
+    facts = _plan(joined).split("== Initial Plan ==")[0].split("InMemoryTableScan")[0]
+    assert "BroadcastHashJoin" in facts and "FileScan parquet" in facts and "hashpartitioning" not in facts
+
+
+def test_hot_source_is_split_where_the_audience_is_large(spark):
+    hot = [{"sources": "hot", "release_status": "03", "device_num": f"{i * 7919:x}"} for i in range(8000)]
+    others = [{"sources": f"s{i}", "release_status": s} for i in range(200) for s in ("01", "03")]
+    log = log_rows(spark, [*hot, *others, {"sources": "hot"}]).repartition(8)
+    with skewed_at_2kb(spark):
+        audience = marts.audience_by_source(detail.customer_detail(log))
+        joined = marts.attach_audience(detail.show_detail(log), audience, map_side_rows=100)
+        assert len(joined.collect()) == 8200
+        plan = _plan(joined)
     assert "SortMergeJoin(skew=true)" in plan
 
 
