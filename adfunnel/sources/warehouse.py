@@ -30,7 +30,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.schemas import DAY, LAYERS, TABLES, table_columns, table_ddl
@@ -328,15 +328,19 @@ def snapshot_table(
     mode: str = "overwrite",
     files: int | None = None,
     path: str | None = None,
+    counted: Observation | None = None,
 ) -> None:
     """Create, replace or append to an unpartitioned table with ``df``'s schema.
 
     ``files`` fixes the number of output files; by default AQE sizes them.
-    ``path`` stores the table at an explicit location.
+    ``path`` stores the table at an explicit location.  ``counted`` receives the number of
+    ``rows`` written; it counts in the tasks that write, whose repetitions Spark leaves out.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be 'overwrite' or 'append', got {mode!r}")
     rows = df.repartition(files) if files else df.hint("rebalance")
+    if counted is not None:
+        rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
     writer = rows.write.mode(mode).format("parquet")
     if path is not None:
         writer = writer.option("path", path)
