@@ -237,19 +237,34 @@ def registrations_by_platform(users: DataFrame, cumulative: bool = False) -> Dat
     keys = ["device_type", "sources", "channels"]
     daily = users.groupBy(DAY, *keys).agg(F.count(F.lit(1)).alias("register_count"))
     if cumulative:
-        daily = _running_totals(daily, keys, "register_count")
+        daily = _running_totals(daily, keys, "register_count", daily.agg(F.max(DAY)).scalar())
     return daily.select(
         platform_label("device_type").alias("platform"), "sources", "channels", "register_count", DAY
     )
 
 
-def _running_totals(daily: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Fill every calendar day from a group's first day to the input's last day with a running sum.
+def registrations_to_date(users: DataFrame, before: DataFrame, first: str, last: str) -> DataFrame:
+    """Registrations up to each day from ``first`` to ``last``, continued from the totals of an earlier day.
+
+    ``before`` has this function's result for one earlier day, or no rows; ``users`` has the
+    registrations since.  So a new day costs its own registrations and one row for each
+    group, however long the history is.
+    """
+    keys = ["device_type", "sources", "channels"]
+    counts = users.groupBy(DAY, *keys).agg(F.count(F.lit(1)).alias("register_count"))
+    opening = before.select(F.lit(first).alias(DAY), *keys, "register_count")
+    moves = counts.unionByName(opening).groupBy(DAY, *keys).agg(F.sum("register_count").alias("register_count"))
+    return _running_totals(moves, keys, "register_count", F.lit(last)).select(
+        platform_label("device_type").alias("platform"), *keys, "register_count", DAY
+    )
+
+
+def _running_totals(daily: DataFrame, keys: Sequence[str], measure: str, last_day: Column) -> DataFrame:
+    """Fill every calendar day from a group's first day to ``last_day`` with a running sum.
 
     Groups are already one row per day, so each window partition holds at
     most one row per calendar day, however many events the group had.
     """
-    last_day = daily.agg(F.max(DAY)).scalar()
     first, last = (F.to_date(F.col(c), "yyyyMMdd") for c in ("__first", "__last"))
     spine = (
         daily.groupBy(*keys).agg(F.min(DAY).alias("__first"))

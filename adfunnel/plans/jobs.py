@@ -49,6 +49,15 @@ def refresh_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.scan_table(spark, wh.table("funnel_mart.audience_by_source"), days=days[-3:])
 
 
+def registrations_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored registration totals up to date; return them for every day of the log."""
+    wh, days = shared_warehouse(spark, data_dir)
+    if days:
+        for subject in ("register", "register_marts"):
+            pipelines.backfill(wh, subject, days[0], days[-1], changed_only=True)
+    return W.scan_table(spark, wh.table(pipelines.REGISTRATION_TOTALS), days=days)
+
+
 def split_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every detail table from the stored log; return rows stored per table and day."""
     wh, days = shared_warehouse(spark, data_dir)

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from adfunnel.operators import bidding, detail, marts
 from adfunnel.schemas import DAY
 from adfunnel.sources.jdbc import JdbcConnection, export_jdbc
-from adfunnel.sources.warehouse import Warehouse, day_states, overwrite_partitions, publish_days, scan_table
+from adfunnel.sources.warehouse import Warehouse, day_states, overwrite_partitions, publish_days, scan_table, stored_days
 
 RAW_LOG = "funnel_raw.session_log"
 # Order of rows within each stored day of the raw log: by stage, then session.
 RAW_CLUSTER = ["release_status", "release_session"]
+# Each day of this table continues the totals of the day before.
+REGISTRATION_TOTALS = "funnel_mart.registrations_to_date"
 # Property of the raw table that tells which landed log it holds.
 LANDED = "adfunnel.landed"
 
@@ -56,6 +58,14 @@ def _stored(wh: Warehouse, table: str, days: list[str]) -> DataFrame:
     return scan_table(wh.spark, wh.table(table), days=days)
 
 
+def _registrations_to_date(wh: Warehouse, days: list[str]) -> DataFrame:
+    """Totals for ``days``, which follow the last stored day before them."""
+    earlier = [day for day in stored_days(wh.spark, wh.table(REGISTRATION_TOTALS)) if day < days[0]]
+    return marts.registrations_to_date(
+        _stored(wh, "funnel_detail.registered_users", days), _stored(wh, REGISTRATION_TOTALS, earlier[-1:]), days[0], days[-1]
+    )
+
+
 # Each subject maps output tables to a builder of (warehouse, days) -> rows.
 Builder = Callable[[Warehouse, list[str]], DataFrame]
 
@@ -105,6 +115,7 @@ SUBJECTS: dict[str, dict[str, Builder]] = {
         "funnel_mart.registrations_by_platform": lambda wh, days: marts.registrations_by_platform(
             _stored(wh, "funnel_detail.registered_users", days)
         ),
+        REGISTRATION_TOTALS: _registrations_to_date,
     },
     "funnel_marts": {
         "funnel_mart.funnel_by_source": lambda wh, days: marts.funnel_by_source(_log(wh, days)),
@@ -121,6 +132,7 @@ SOURCES = {
     "funnel_mart.exposure_by_segment": ["funnel_detail.exposures", "funnel_mart.audience_by_segment"],
     "funnel_mart.exposure_cube": ["funnel_detail.customers", "funnel_detail.exposures"],
     "funnel_mart.registrations_by_platform": ["funnel_detail.registered_users"],
+    REGISTRATION_TOTALS: ["funnel_detail.registered_users"],
 }
 
 # Subjects in dependency order: a subject only reads tables of earlier ones.
@@ -154,12 +166,23 @@ def backfill_days(wh: Warehouse, subject: str, days: Iterable[str], changed_only
     for table, build in SUBJECTS[subject].items():
         states = day_states(wh)
         stored = states.get(table.split(".")[1], {})
-        inputs = {day: _marks(states, table, day) for day in days}
-        wanted = [day for day in days if not changed_only or stored.get(day, ("", None))[1] != inputs[day]]
+        wanted = [day for day in days if not changed_only or stored.get(day, ("", None))[1] != _marks(states, table, day)]
+        if table == REGISTRATION_TOTALS and wanted:
+            wanted = _days_to_continue(wh, wanted)
+        inputs = {day: _marks(states, table, day) for day in wanted}
         cleared[table] = publish_days(build(wh, wanted), wh.table(table), wanted, inputs=inputs) if wanted else []
     return cleared
 
 
+def _days_to_continue(wh: Warehouse, days: list[str]) -> list[str]:
+    """All days whose totals change with ``days``: from the last stored total before them to the last one stored."""
+    stored = stored_days(wh.spark, wh.table(REGISTRATION_TOTALS))
+    earlier = [day for day in stored if day < days[0]]
+    known = stored_days(wh.spark, wh.table("funnel_detail.registered_users"))
+    first = days_between(earlier[-1], days[0])[1] if earlier else min([days[0], *known])
+    return days_between(first, max([*days, *stored]))
+
+
 def _marks(states: dict[str, dict[str, tuple[str, str | None]]], table: str, day: str) -> str:
     names = [source.split(".")[1] for source in SOURCES.get(table, [RAW_LOG])]
     return " ".join(f"{name}:{states.get(name, {}).get(day, ('', None))[0]}" for name in names)

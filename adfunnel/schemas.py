@@ -115,6 +115,9 @@ TABLES: dict[str, list[tuple[str, str]]] = {
     "funnel_mart.registrations_by_platform": [
         ("platform", _S), ("sources", _S), ("channels", _S), ("register_count", _L),
     ],
+    "funnel_mart.registrations_to_date": [
+        ("platform", _S), ("device_type", _S), ("sources", _S), ("channels", _S), ("register_count", _L),
+    ],
     "funnel_mart.funnel_by_source": [
         ("sources", _S), *[(f"{step}_devices", _L) for step in FUNNEL_STEPS],
         *[(f"{step}_rate", _D) for step in list(FUNNEL_STEPS)[1:]],

@@ -15,6 +15,7 @@ JOBS = {
     "scan_table": "targeted_devices",
     "compact_partitions": "log_rows",
     "snapshot_table": "shop_user_rows",
+    "registrations_to_date": "registrations_to_date",
     "split_stages": "detail_rows_per_day",
     "backfill": "exposure_by_source",
     "refresh_recent": "audience_of_last_days",
@@ -28,7 +29,7 @@ def test_job_stores_expected_rows(spark, sf001, name):
 
 def test_create_warehouse_lists_every_table_and_loads_log(spark, sf001):
     listing = {r["table_name"]: r for r in jobs.create_warehouse(spark, sf001).collect()}
-    assert len(listing) == 15
+    assert len(listing) == 16
     assert listing["session_log"]["partition_count"] > 0
     assert listing["exposure_cube"]["column_count"] == 10
 
@@ -52,6 +53,7 @@ def test_backfill_stores_every_table_as_computed_directly(spark, sf001):
         "exposure_by_segment": "exposure_by_segment",
         "exposure_cube": "exposure_cube",
         "registrations_by_platform": "registrations_by_platform",
+        "registrations_to_date": "registrations_to_date",
         "funnel_by_source": "funnel_by_source",
     }
     for table, sql_name in stored.items():

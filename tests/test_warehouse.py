@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.operators import conform, detail
+from adfunnel.operators import conform, detail, marts
 from adfunnel.plans import pipelines
 from adfunnel.sources import warehouse as W
 from rows import log_rows, payload
@@ -184,6 +184,31 @@ def test_only_days_with_changed_inputs_are_computed_again(spark, wh):
     assert refreshed() == {(table, "20240301") for table in tables if table == "customers" or table.startswith("audience")}
 
 
+def test_registration_totals_continue_and_take_late_rows(spark, wh):
+    def register(day, sources, phones):
+        return log_rows(spark, [
+            {"release_status": "06", "sources": s, "release_req_id": f"{day}{p}", "exts": payload(user_register=p), "bdp_day": day}
+            for s in sources for p in phones
+        ])
+
+    def refresh(begin, end):
+        for subject in ("register", "register_marts"):
+            pipelines.backfill(wh, subject, begin, end)
+        totals = wh.read("registrations_to_date").select("bdp_day", "sources", "register_count").collect()
+        recount = marts.registrations_by_platform(wh.read("registered_users"), cumulative=True)
+        assert sorted(totals) == sorted(recount.select("bdp_day", "sources", "register_count").collect())
+        return {(r["bdp_day"], r["sources"]): r["register_count"] for r in totals}
+
+    pipelines.load_log(wh, register("20240228", ["a"], "12").unionByName(register("20240301", ["a", "b"], "3")))
+    assert refresh("20240228", "20240301") == {
+        ("20240228", "a"): 2, ("20240229", "a"): 2, ("20240301", "a"): 3, ("20240301", "b"): 1}
+    # A day that skips one, then a late row for a day that is stored.
+    pipelines.load_log(wh, register("20240303", ["b"], "45"))
+    assert refresh("20240303", "20240303")["20240303", "b"] == 3
+    pipelines.merge_log(wh, register("20240229", ["c"], "6"), ["20240229"])
+    assert refresh("20240229", "20240229")["20240303", "c"] == 1
+
+
 def test_recent_days_cross_month_and_leap_day():
     assert pipelines.recent_days("20240301", 2) == ["20240228", "20240229", "20240301"]
 
