@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm.storage import stored
@@ -37,8 +37,9 @@ def keep_bitmaps(
 
     The 128-bit hashes of the lines are range-partitioned and sorted by hash, then
     document from the largest down, then position.  The document is part of the
-    range, so a line that half the corpus holds spreads over many tasks, each of
-    which streams its range and passes on one row for each line.
+    range, so a line that half the corpus holds spreads over many tasks.  Each task
+    streams its range and passes on the first occurrence in each document; the first
+    of all names the document that keeps the line.
     """
     rows = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("doc"), F.xxhash64(text).alias("body"), text_lines(F.col(text)).alias("lines")
@@ -51,11 +52,20 @@ def keep_bitmaps(
         .where(F.char_length("bare") >= min_chars)
         .select(F.xxhash64("bare").alias("h1"), F.xxhash64(F.lit(1), "bare").alias("h2"), "doc", "position", "body", "n_lines")
     )
-    ordered = stored(hashed, "lines").repartitionByRange("h1", "h2", F.desc("doc")).sortWithinPartitions("h1", "h2", F.desc("doc"), "position")
-    repeated = (
-        ordered.groupBy("h1", "h2", "doc").agg(F.count("*").alias("times"))
-        .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs)
+    order = ["h1", "h2", F.desc("doc")]
+    ordered = stored(
+        stored(hashed, "hashes").repartitionByRange(*order).sortWithinPartitions(*order, "position")
+        .withColumn("spot", F.monotonically_increasing_id()),
+        "lines",
+    )
+    line = F.struct("h1", "h2", "doc")
+    before = F.lag(line).over(Window.partitionBy(F.shiftright("spot", 33)).orderBy("spot"))
+    firsts = ordered.select("h1", "h2", "doc", "spot", (~line.eqNullSafe(before)).alias("first")).where("first")
+    # Stored, so that Spark can split the rows of a very common line in the join.
+    repeated = stored(
+        firsts.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.min_by("doc", "spot").alias("keeper"))
+        .where(F.col("n_docs") >= min_docs),
+        "repeated",
     )
     dropped = ordered.join(repeated, ["h1", "h2"]).where(F.col("doc") < F.col("keeper"))
     gone = dropped.groupBy("doc", "body").agg(
@@ -88,16 +98,13 @@ def drop_repeated_lines(
     are replaced.  Rows with a NULL key stay whole and are not counted.  Rows that
     repeat a key with the same text lose the same lines.  NULL text becomes empty.
     """
-    bitmaps = keep_bitmaps(docs, key, text, min_chars, min_docs).select(
-        F.col(key).alias("_doc"), F.col("body").alias("_body"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep")
-    )
-    same = (F.col(key) == F.col("_doc")) & (F.xxhash64(text) == F.col("_body"))
-    return (
-        docs.join(bitmaps.hint("shuffle_hash"), same, "left")
-        .withColumns({
-            "lines_before": F.size(text_lines(F.col(text))).cast("long"),
-            "lines_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
-            text: kept_text(F.col(text), F.col("_keep")),
-        })
-        .drop("_doc", "_body", "_dropped", "_keep")
-    )
+    bitmaps = keep_bitmaps(docs, key, text, min_chars, min_docs).withColumnRenamed(key, "doc")
+    # The columns of ``docs`` travel in one, so none can clash with those of the bitmaps.
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("doc"), F.xxhash64(text).alias("body"))
+    found = rows.join(bitmaps.hint("shuffle_hash"), ["doc", "body"], "left")
+    own = {name: F.col("row").getField(name) for name in docs.columns}
+    return found.select(*[column.alias(name) for name, column in (own | {
+        text: kept_text(own[text], F.col("keep")),
+        "lines_before": F.size(text_lines(own[text])).cast("long"),
+        "lines_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long"),
+    }).items()])

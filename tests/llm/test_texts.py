@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adfunnel.llm import bpe, language, lines, maxent, phrases, simhash, tokenfiles, toxicity
@@ -43,6 +44,20 @@ def test_repeated_lines_stay_in_the_last_document_only(spark):
     assert all(out[i]["text"].count("\n") == 1 for i in range(17, 23))
 
 
+def test_repeated_lines_match_a_plain_version(spark):
+    rng = random.Random(11)
+    pool = [f"{i} shared line of made-up text, {'long ' * (i % 4)}enough" for i in range(12)] + ["x" * 39, "y" * 40, "É" * 40]
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 6)) + ["own"] * rng.randint(0, 2)) for _ in range(40)]
+    keys = [[line.strip(" \t\n\v\f\r").translate(str.maketrans(lines.UPPER, lines.LOWER)) for line in t.split("\n")] for t in texts]
+    holders = {k: [i for i, own in enumerate(keys) if k in own] for own in keys for k in own}
+    docs = documents(spark, texts).withColumnsRenamed({"bits": "doc", "component_id": "keep"}).withColumn("_doc", F.lit("own")).withColumn("body", F.lit(1))
+    out = {r["doc_id"]: r for r in lines.drop_repeated_lines(docs).collect()}
+    for i, text in enumerate(texts):
+        kept = [line for line, k in zip(text.split("\n"), keys[i]) if len(k) < 40 or len(holders[k]) < 5 or holders[k][-1] == i]
+        assert (out[i + 1]["text"], out[i + 1]["lines_dropped"]) == ("\n".join(kept), text.count("\n") + 1 - len(kept))
+        assert (out[i + 1]["doc"], out[i + 1]["_doc"], out[i + 1]["body"]) == ("x", "own", 1)
+
+
 def test_keep_bitmaps_are_runs(spark):
     shared = "x" * 40
     texts = [f"a\n{shared}\n{shared}\nb\nc\n{shared}"] * 5
