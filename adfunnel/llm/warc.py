@@ -13,6 +13,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -33,7 +34,7 @@ def _head(first: str, fields: dict[str, object]) -> bytes:
     return ("\r\n".join(lines) + "\r\n\r\n").encode()
 
 
-def page_record(page: int | None, url: str | None, payload: bytes, refers_to: int | None) -> tuple[str, bytes]:
+def page_record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, captured: str) -> tuple[str, bytes]:
     """The id and bytes of a page's WARC record: a response, or a revisit of the page ``refers_to``.
 
     A revisit keeps the response's header, with the payload's length, but no payload.
@@ -45,6 +46,7 @@ def page_record(page: int | None, url: str | None, payload: bytes, refers_to: in
     head = _head("WARC/1.1", {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": record,
+        "WARC-Date": captured,
         "WARC-Target-URI": "".join((url or "about:blank").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
@@ -110,7 +112,8 @@ def revisits(pages: DataFrame, key: str = "page_id", payload: str = "html", min_
 
 
 def write_bundles(
-    pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html", min_bytes: int = 1000
+    pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html", min_bytes: int = 1000,
+    captured: datetime | None = None,
 ) -> DataFrame:
     """Write a WARC record for each page and return where each record lies.
 
@@ -118,8 +121,11 @@ def write_bundles(
     largest key is stored as a response and the others as revisits of it.  Returns
     ``(record_id, path, frame, offset, length)``; the offset is relative to the
     unpacked frame.  A task that runs again writes a bundle of its own name, so only
-    listed bundles count.  A NULL payload is empty.
+    listed bundles count.  A NULL payload is empty.  ``captured`` dates all records, by
+    default with the time of this call.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, out, held, table, rows = f"{folder}/{uuid.uuid4().hex}.warc.zst", None, bytearray(), [], []
         packer = zstandard.ZstdCompressor(level=3)
@@ -136,7 +142,7 @@ def write_bundles(
                 system.create_dir(name.rpartition("/")[0], recursive=True)
                 out = system.open_output_stream(name, compression=None)
             for page, address, content, refers_to in zip(*batch.columns, strict=True):
-                record, data = page_record(page.as_py(), address.as_py(), content.as_py() or b"", refers_to.as_py())
+                record, data = page_record(page.as_py(), address.as_py(), content.as_py() or b"", refers_to.as_py(), date)
                 if held and len(held) + len(data) > FRAME_BYTES:
                     end_frame()
                 rows.append((record, path, len(table), len(held), len(data)))

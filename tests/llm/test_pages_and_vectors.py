@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 
@@ -16,7 +17,7 @@ def test_archives_return_every_page(spark):
     long = "<p>copied</p>" * 100
     html = {1: long, 2: "short", 3: long, 4: None, 5: "short", 6: "", 7: long, 8: "x" * 3_000_000, 9: "a\r\n\r\nb" * 200}
     pages = spark.createDataFrame([(k, f"http://example.org/{k}", v, "r") for k, v in html.items()], "page_id long, url string, html string, digest string")
-    records = warc.write_bundles(pages, shared_folder(spark, "archives"))
+    records = warc.write_bundles(pages, shared_folder(spark, "archives"), captured=datetime(2024, 3, 1, 1, tzinfo=timezone(timedelta(hours=1))))
     out = {r["page_id"]: r for r in warc.read_bundles(records).collect()}
     for key, value in html.items():
         data = (value or "").encode()
@@ -24,7 +25,7 @@ def test_archives_return_every_page(spark):
     assert {k: r["refers_to"] for k, r in out.items() if r["record_type"] == "revisit"} == {1: 7, 3: 7}
     for row in records.collect():
         (fields, _, payload), = warc.parse_records(warc.Bundle(row["path"]).record(row["frame"], row["offset"], row["length"]))
-        assert fields["WARC-Record-ID"] == row["record_id"]
+        assert fields["WARC-Record-ID"] == row["record_id"] and fields["WARC-Date"] == "2024-03-01T00:00:00Z"
         assert payload.decode() == ((html[int(row["record_id"][10:-1])] or "") if fields["WARC-Type"] == "response" else "")
 
 
