@@ -229,6 +229,18 @@ def test_model_scores_beat_counts_on_held_out_texts(spark):
     assert rows[1]["n_tokens"] == 61 and rows[1]["train_tokens"] == 300 * 61
     assert sum(rows[i]["score"] for i in range(301, 401)) > sum(rows[i]["base_score"] for i in range(301, 401))
     assert rows[401]["n_tokens"] == 1 and rows[402]["n_known"] == 1
+    # Three equally frequent words can follow each; by counts alone any of 50 can.
+    assert sum(rows[i]["score"] for i in range(301, 401)) / 6100 > -0.8
+
+
+def test_pair_weights_leave_whole_probabilities():
+    rng = np.random.default_rng(3)
+    for words in (1, 2, 40):
+        share = rng.dirichlet(np.ones(words), 200)
+        seen = rng.poisson(rng.choice([0, 0.2, 3], (200, 1)), (200, words)).astype(float)
+        weights = maxent.pair_weights(np.repeat(np.arange(200), words), seen.ravel(), share.ravel()).reshape(share.shape)
+        assert np.allclose((share * np.exp(weights)).sum(axis=1), 1)
+        assert np.allclose(weights[seen.sum(axis=1) == 0], 0)
 
 
 def test_digests_cover_ids_and_text(spark):
