@@ -135,6 +135,29 @@ SOURCES = {
     REGISTRATION_TOTALS: ["funnel_detail.registered_users"],
 }
 
+# Other ways to compute a stored table, by the name that a backfill asks for them with.
+VARIANTS: dict[str, dict[str, Builder]] = {
+    # Impressions carry the profile of their session's latest targeting, not that of their own payload.
+    "session_profile": {
+        "funnel_detail.exposures": lambda wh, days: detail.exposure_with_profile(
+            _log(wh, days), _stored(wh, "funnel_detail.customers", days)
+        ),
+    },
+    # The audience's total_count repeats the number of devices.
+    "device_totals": {
+        "funnel_mart.audience_by_source": lambda wh, days: marts.audience_by_source(
+            _stored(wh, "funnel_detail.customers", days), total=marts.TOTAL_DEVICES
+        ),
+        "funnel_mart.audience_by_segment": lambda wh, days: marts.audience_by_segment(
+            _stored(wh, "funnel_detail.customers", days), total=marts.TOTAL_DEVICES
+        ),
+        "funnel_mart.audience_cube": lambda wh, days: marts.audience_cube(
+            _stored(wh, "funnel_detail.customers", days), total=marts.TOTAL_DEVICES
+        ),
+    },
+}
+VARIANT_SOURCES = {"session_profile": [RAW_LOG, "funnel_detail.customers"], "device_totals": ["funnel_detail.customers"]}
+
 # Subjects in dependency order: a subject only reads tables of earlier ones.
 SUBJECT_ORDER = ["customer", "exposure", "show", "bidding", "register", "customer_marts", "exposure_marts",
                  "register_marts", "funnel_marts"]
@@ -142,21 +165,29 @@ SUBJECT_ORDER = ["customer", "exposure", "show", "bidding", "register", "custome
 DETAIL_SUBJECTS = SUBJECT_ORDER[:5]
 
 
-def backfill(wh: Warehouse, subject: str, begin: str, end: str, changed_only: bool = False) -> dict[str, list[str]]:
+def backfill(
+    wh: Warehouse, subject: str, begin: str, end: str, changed_only: bool = False, variants: Iterable[str] = ()
+) -> dict[str, list[str]]:
     """Recompute every table of ``subject`` for the days from ``begin`` to ``end``.
 
     Returns, per table, the days that became empty and were cleared.
     """
-    return backfill_days(wh, subject, days_between(begin, end), changed_only)
+    return backfill_days(wh, subject, days_between(begin, end), changed_only, variants)
 
 
-def backfill_days(wh: Warehouse, subject: str, days: Iterable[str], changed_only: bool = False) -> dict[str, list[str]]:
+def backfill_days(
+    wh: Warehouse, subject: str, days: Iterable[str], changed_only: bool = False, variants: Iterable[str] = ()
+) -> dict[str, list[str]]:
     """Recompute every table of ``subject`` for the given (not necessarily contiguous) days.
 
     Each day is stored with marks of the source days that it was computed from.  With
     ``changed_only``, a day whose marks are still the same is left alone; after a change
     of the code that computes a table, run without it once.
+
+    ``variants`` names entries of ``VARIANTS``, which compute some of the tables in another
+    way.  A day stored in one way counts as changed when it is asked for in another.
     """
+    chosen = {table: name for name in variants for table in VARIANTS[name]}
     if subject not in SUBJECTS:
         raise KeyError(f"unknown subject {subject!r}; use one of {SUBJECT_ORDER}")
     days = sorted(set(days))
@@ -164,12 +195,14 @@ def backfill_days(wh: Warehouse, subject: str, days: Iterable[str], changed_only
         days_between(day, day)
     cleared = {}
     for table, build in SUBJECTS[subject].items():
+        variant = chosen.get(table)
+        build = VARIANTS[variant][table] if variant else build
         states = day_states(wh)
         stored = states.get(table.split(".")[1], {})
-        wanted = [day for day in days if not changed_only or stored.get(day, ("", None))[1] != _marks(states, table, day)]
+        wanted = [day for day in days if not changed_only or stored.get(day, ("", None))[1] != _marks(states, table, day, variant)]
         if table == REGISTRATION_TOTALS and wanted:
             wanted = _days_to_continue(wh, wanted)
-        inputs = {day: _marks(states, table, day) for day in wanted}
+        inputs = {day: _marks(states, table, day, variant) for day in wanted}
         cleared[table] = publish_days(build(wh, wanted), wh.table(table), wanted, inputs=inputs) if wanted else []
     return cleared
 
@@ -183,23 +216,29 @@ def _days_to_continue(wh: Warehouse, days: list[str]) -> list[str]:
     return days_between(first, max([*days, *stored]))
 
 
-def _marks(states: dict[str, dict[str, tuple[str, str | None]]], table: str, day: str) -> str:
-    names = [source.split(".")[1] for source in SOURCES.get(table, [RAW_LOG])]
-    return " ".join(f"{name}:{states.get(name, {}).get(day, ('', None))[0]}" for name in names)
+def _marks(states: dict[str, dict[str, tuple[str, str | None]]], table: str, day: str, variant: str | None) -> str:
+    sources = VARIANT_SOURCES[variant] if variant else SOURCES.get(table, [RAW_LOG])
+    names = [source.split(".")[1] for source in sources]
+    marks = [f"{name}:{states.get(name, {}).get(day, ('', None))[0]}" for name in names]
+    return " ".join([variant, *marks] if variant else marks)
 
 
-def backfill_all(wh: Warehouse, begin: str, end: str, changed_only: bool = False) -> dict[str, list[str]]:
+def backfill_all(
+    wh: Warehouse, begin: str, end: str, changed_only: bool = False, variants: Iterable[str] = ()
+) -> dict[str, list[str]]:
     """Backfill every subject, in dependency order."""
-    cleared = {}
+    cleared, variants = {}, list(variants)
     for subject in SUBJECT_ORDER:
-        cleared.update(backfill(wh, subject, begin, end, changed_only))
+        cleared.update(backfill(wh, subject, begin, end, changed_only, variants))
     return cleared
 
 
-def refresh_recent(wh: Warehouse, subject: str, day: str, lookback: int = 2) -> dict[str, list[str]]:
+def refresh_recent(
+    wh: Warehouse, subject: str, day: str, lookback: int = 2, variants: Iterable[str] = ()
+) -> dict[str, list[str]]:
     """Recompute ``day`` and the ``lookback`` days before it (late rows land up to two days late)."""
     days = recent_days(day, lookback)
-    return backfill(wh, subject, days[0], days[-1])
+    return backfill(wh, subject, days[0], days[-1], variants=variants)
 
 
 def split_stages(wh: Warehouse, days: Iterable[str]) -> dict[str, list[str]]:

@@ -265,3 +265,26 @@ def test_conform_table_adds_casts_and_orders(spark):
     assert out.columns == ["a", "b", "c", "bdp_day"]
     typed = conform.conform_table(df, schema="a bigint, b string, d string, bdp_day string")
     assert typed.dtypes == [("a", "bigint"), ("b", "string"), ("d", "string"), ("bdp_day", "string")]
+
+
+def test_backfill_stores_the_variant_asked_for(spark, wh):
+    day = "20240301"
+    own = payload(idcard="000000199003071234", area_code="310101")
+    pipelines.load_log(wh, log_rows(spark, [
+        {"exts": PROFILE, "device_num": "a"}, {"exts": PROFILE, "device_num": "a", "ct": 1},
+        {"release_status": "03", "exts": own},
+    ]))
+
+    def stored():
+        audience = wh.read("audience_by_source").first()
+        return wh.read("exposures").first()["area_code"], audience["user_count"], audience["total_count"]
+
+    subjects = ["customer", "exposure", "customer_marts"]
+    for subject in subjects:
+        pipelines.backfill(wh, subject, day, day)
+    assert stored() == ("310101", 1, 2)
+    for subject in subjects:  # the log is the same, but the tables are asked for in another way
+        pipelines.backfill(wh, subject, day, day, changed_only=True, variants=["session_profile", "device_totals"])
+    assert stored() == ("110105", 1, 1)
+    with pytest.raises(KeyError):
+        pipelines.backfill(wh, "exposure", day, day, variants=["no such variant"])
