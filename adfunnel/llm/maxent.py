@@ -46,6 +46,8 @@ WORD_BITS = 26
 SLICE_TOKENS = 1 << 21
 #: Size of the penalty on the weights: what it takes off the count of each pair.
 PENALTY = 0.75
+#: Pair weights are stored in steps of one part in so many.
+WEIGHT_STEPS = 1 << 11
 BLOCK_COLUMNS = ("block", "keys", "known", "train", "lengths", "tokens", "hashes")
 #: No word holds a line feed, so this key is free for the end of a text.
 END = b"\n"
@@ -304,15 +306,15 @@ def learn_pairs(blocks: DataFrame, folder: str, model: MaxentModel) -> None:
                 block = Block(row, folder)
                 keys, places = block.pairs(sent.value)
                 seen = np.bincount(places[np.repeat(block.train, block.lengths)], minlength=len(keys)).astype(np.uint32)
-                share = np.empty(len(keys))
-                share[places] = sent.value.shares(block.counts)[block.tokens]
+                counts = np.empty(len(keys), np.int64)
+                counts[places] = block.counts[block.tokens]
                 cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
                 for number, (start, stop) in enumerate(zip(cuts, cuts[1:])):
                     if start < stop:
-                        part = [_packed(x[start:stop]) for x in (keys, seen, share.astype(np.float32))]
+                        part = [_packed(x[start:stop]) for x in (keys, seen, counts)]
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([number]), pa.array([row["block"]]), *[pa.array([x], pa.binary()) for x in part]],
-                            ["slice", "block", "keys", "seen", "share"],
+                            ["slice", "block", "keys", "seen", "counts"],
                         )
 
     def learn(table: pa.Table) -> pa.Table:
@@ -320,9 +322,10 @@ def learn_pairs(blocks: DataFrame, folder: str, model: MaxentModel) -> None:
         parts = _unpacked(table["keys"], np.uint64)
         keys, places = np.unique(np.concatenate(parts), return_inverse=True)
         seen = np.bincount(places, np.concatenate(_unpacked(table["seen"], np.uint32)))
-        share = np.empty(len(keys))
-        share[places] = np.concatenate(_unpacked(table["share"], np.float32))
-        weights = pair_weights(keys >> np.uint64(WORD_BITS), seen, share).astype(np.float32)[places]
+        counts = np.empty(len(keys), np.int64)
+        counts[places] = np.concatenate(_unpacked(table["counts"], np.int64))
+        weights = pair_weights(keys >> np.uint64(WORD_BITS), seen, sent.value.shares(counts))
+        weights = np.rint(weights * WEIGHT_STEPS).astype(np.int32)[places]
         packed = [_packed(x) for x in np.split(weights, np.cumsum([len(x) for x in parts])[:-1])]
         return pa.table({"block": table["block"], "slice": table["slice"], "weights": pa.array(packed, pa.binary())})
 
@@ -330,18 +333,18 @@ def learn_pairs(blocks: DataFrame, folder: str, model: MaxentModel) -> None:
         number = table["block"][0].as_py()
         system, name = file_system(f"{folder}/{number}.pairs")
         with system.open_output_stream(name, compression=None) as out:
-            out.write(_packed(np.concatenate(_unpacked(table.sort_by("slice")["weights"], np.float32))))
+            out.write(_packed(np.concatenate(_unpacked(table.sort_by("slice")["weights"], np.int32))))
         return pa.table({"block": [number]})
 
-    counted = blocks.select(*BLOCK_COLUMNS).mapInArrow(count, "slice long, block long, keys binary, seen binary, share binary")
+    counted = blocks.select(*BLOCK_COLUMNS).mapInArrow(count, "slice long, block long, keys binary, seen binary, counts binary")
     learned = counted.groupBy("slice").applyInArrow(learn, "block long, slice long, weights binary")
     learned.groupBy("block").applyInArrow(write, "block long").count()
 
 
 def _slices(weights: np.ndarray, visits: np.ndarray) -> pa.RecordBatch:
-    """The slices of a weight table that were visited."""
+    """The slices of a weight table that were visited, as means over the visits."""
     parts = [
-        {"slice": i, "weights": w.astype(np.float64).tobytes(), "visits": v.tobytes()}
+        {"slice": i, "weights": (w / np.maximum(1, v)[:, None]).astype(np.float32).tobytes(), "visits": v.tobytes()}
         for i, (w, v) in enumerate(zip(np.split(weights, SLICES), np.split(visits, SLICES), strict=True)) if v.any()
     ]
     return pa.RecordBatch.from_pylist(parts, pa.schema([("slice", pa.int32()), ("weights", pa.binary()), ("visits", pa.binary())]))
@@ -351,8 +354,9 @@ def _add_slices(rows, weights: np.ndarray, visits: np.ndarray) -> None:
     size = FEATURE_ROWS // SLICES
     for row in rows:
         at = slice(row["slice"] * size, (row["slice"] + 1) * size)
-        weights[at] += np.frombuffer(row["weights"]).reshape(size, CLASSES)
-        visits[at] += np.frombuffer(row["visits"])
+        met = np.frombuffer(row["visits"])
+        weights[at] += np.frombuffer(row["weights"], np.float32).reshape(size, CLASSES) * met[:, None]
+        visits[at] += met
 
 
 def score(blocks: DataFrame, folder: str, model: MaxentModel) -> DataFrame:
@@ -369,7 +373,7 @@ def score(blocks: DataFrame, folder: str, model: MaxentModel) -> DataFrame:
                 within = np.log10(model.shares(block.counts))
                 system, name = file_system(f"{folder}/{row['block']}.pairs")
                 with system.open_input_file(name) as file:
-                    weights = _unpacked(pa.chunked_array([[file.read()]]), np.float32)[0]
+                    weights = _unpacked(pa.chunked_array([[file.read()]]), np.int32)[0] / WEIGHT_STEPS
                 by_pair = weights[block.pairs(model)[1]] / math.log(10)
                 scores = np.empty(len(block.tokens))
                 for part, rows in block.chunks():
