@@ -12,7 +12,9 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +25,8 @@ from adfunnel.llm.bytelevel import Vocabulary
 from adfunnel.llm.storage import bounded_sample, stored
 
 UNKNOWN = "und"
-#: Longer pieces aren't used; longer words are scored in stretches of so many bytes.
-PIECE_BYTES, WORD_BYTES = 12, 32
+#: Words are scored together up to so many bytes, or one by one if longer.
+LATTICE_CELLS = 200_000
 #: Count that every piece has besides what was seen.
 FLOOR = 0.05
 #: Scored words that a worker remembers.
@@ -47,77 +49,95 @@ class LanguageModel:
     weights: np.ndarray
     prior: np.ndarray
 
-    def lattices(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, list[tuple[int, int]], np.ndarray]]:
-        """Words of equal length together: their places, the spans in which pieces can stand, and the piece in each or -1."""
-        by_size: dict[int, list[int]] = {}
-        for place, word in enumerate(words):
-            by_size.setdefault(len(word), []).append(place)
-        find = self.pieces.get
-        for size, places in by_size.items():
-            spans = [(start, end) for end in range(1, size + 1) for start in range(max(0, end - PIECE_BYTES), end)]
-            for at in range(0, len(places), 5000):
-                part = places[at:at + 5000]
-                yield np.array(part), spans, np.array([[find(words[p][a:b], -1) for a, b in spans] for p in part], np.int32)
-
-    def forward(self, spans: list[tuple[int, int]], found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Probability of each prefix of each word in each language."""
-        prefixes = np.zeros((spans[-1][1] + 1, len(found), len(self.languages)))
-        prefixes[0] = 1
-        for column, (start, end) in enumerate(spans):
-            prefixes[end] += prefixes[start] * weights[found[:, column]]
-        return prefixes
-
-    def _weights(self) -> np.ndarray:
-        """The probabilities, with zeros in the last row for spans that are no piece."""
-        return np.vstack([self.weights, np.zeros(len(self.languages))])
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds every piece in a text of words that are parted by line feeds; bytes stand as letters."""
+        found = ahocorasick.Automaton()
+        for piece, number in self.pieces.items():
+            if b"\n" not in piece:
+                found.add_word(piece.decode("latin-1"), (number, len(piece)))
+        found.make_automaton()
+        return found
+
+    def lattices(self, words: list[bytes]) -> Iterator[Lattice]:
+        """The pieces in all words, in groups of words of similar length."""
+        order = sorted(range(len(words)), key=lambda place: -len(words[place]))
+        at = 0
+        while at < len(order):
+            places = order[at:at + max(1, LATTICE_CELLS // (len(words[order[at]]) + 1))]
+            at += len(places)
+            text = b"\n".join(words[p] for p in places).decode("latin-1")
+            found = np.fromiter(((end, *piece) for end, piece in self.finder.iter(text)), np.dtype("i8,i4,i4"))
+            sizes = np.array([len(words[p]) for p in places])
+            begins = np.cumsum(sizes + 1) - sizes - 1
+            word = np.searchsorted(begins, found["f0"], "right") - 1
+            end = found["f0"] + 1 - begins[word]
+            yield Lattice(np.array(places), sizes, word, end - found["f2"], end, found["f1"])
 
     def score_words(self, words: list[bytes]) -> np.ndarray:
-        """Log-probability of each word in each language."""
-        parts, owners = [], []
-        for place, word in enumerate(words):
-            spelled = b" " + word
-            for at in range(0, len(spelled), WORD_BYTES):
-                parts.append(spelled[at:at + WORD_BYTES])
-                owners.append(place)
-        scores = np.zeros((len(words), len(self.languages)))
-        owner, weights = np.array(owners, np.int64), self._weights()
-        for places, spans, found in self.lattices(parts):
-            np.add.at(scores, owner[places], np.log(self.forward(spans, found, weights)[-1]))
+        """Log-probability of each word in each language, over all its segmentations."""
+        scores, weights = np.zeros((len(words), len(self.languages))), np.log(self.weights)
+        for lattice in self.lattices([b" " + word for word in words]):
+            prefixes = lattice.sums(weights)
+            scores[lattice.places] = prefixes[lattice.sizes, np.arange(len(lattice.sizes))]
         return scores
 
     def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each piece is used over all segmentations; ``counts`` has a column for each language."""
-        weights = self._weights()
-        used = np.zeros_like(weights)
-        for places, spans, found in self.lattices(words):
-            before = self.forward(spans, found, weights)
-            after = np.zeros_like(before)
-            after[-1] = counts[places] / before[-1]
-            flow = np.empty((len(self.languages), *found.shape))
-            for column in range(len(spans) - 1, -1, -1):
-                start, end = spans[column]
-                through = after[end] * weights[found[:, column]]
-                after[start] += through
-                flow[:, :, column] = (through * before[start]).T
-            for language, amounts in enumerate(flow):
-                used[:, language] += np.roll(np.bincount(found.ravel() + 1, amounts.ravel(), len(used)), -1)
-        return used[:-1]
+        used, weights = np.zeros_like(self.weights), np.log(self.weights)
+        for lattice in self.lattices(words):
+            before, after = lattice.sums(weights), lattice.sums(weights, backward=True)
+            word, whole = lattice.word, after[0]
+            through = before[lattice.start, word] + weights[lattice.piece] + after[lattice.end, word] - whole[word]
+            amounts = np.exp(through) * counts[lattice.places][word]
+            for language in range(len(self.languages)):
+                used[:, language] += np.bincount(lattice.piece, amounts[:, language], len(used))
+        return used
+
+
+@dataclass
+class Lattice:
+    """Words, longest first, and the pieces that stand in them from ``start`` to ``end``."""
+
+    places: np.ndarray
+    sizes: np.ndarray
+    word: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+
+    def sums(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
+        """Log-probability of all segmentations up to each byte of each word, or from it on.
+
+        Each byte is a piece, so pieces end at and start from every byte.
+        """
+        out = np.full((self.sizes[0] + 1, len(self.sizes), weights.shape[1]), -np.inf)
+        near, far = (self.start, self.end) if backward else (self.end, self.start)
+        out[self.sizes if backward else 0, np.arange(len(self.sizes))] = 0
+        order = np.lexsort((self.word, near))
+        near, far, word, piece = near[order], far[order], self.word[order], self.piece[order]
+        firsts = np.flatnonzero(np.r_[True, (near[1:] != near[:-1]) | (word[1:] != word[:-1])])
+        steps = np.flatnonzero(np.r_[True, near[firsts][1:] != near[firsts][:-1], True])
+        bounds = np.r_[firsts, len(near)]
+        groups = list(zip(steps[:-1], steps[1:], strict=True))
+        for low, high in reversed(groups) if backward else groups:
+            rows = slice(bounds[low], bounds[high])
+            values = out[far[rows], word[rows]] + weights[piece[rows]]
+            at = firsts[low:high]
+            out[near[at], word[at]] = np.logaddexp.reduceat(values, at - bounds[low], axis=0)
+        return out
 
 
 def _word_counts(rows: DataFrame) -> DataFrame:
-    """``(word, language, n)`` over ``rows(text, language)``; long words in stretches."""
+    """``(word, language, n)`` over ``rows(text, language)``; each word follows a blank."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[str, Counter[bytes]] = {}
             for text, language in zip(batch.column(0), batch.column(1), strict=True):
                 counts.setdefault(language.as_py(), Counter()).update(letter_words(text.as_py()))
             for language, words in counts.items():
-                parts: Counter[bytes] = Counter()
-                for word, n in words.items():
-                    for at in range(0, len(word) + 1, WORD_BYTES):
-                        parts[(b" " + word)[at:at + WORD_BYTES]] += n
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(parts), pa.binary()), pa.array([language] * len(parts)), pa.array(list(parts.values()), pa.int64())],
+                    [pa.array([b" " + word for word in words], pa.binary()), pa.array([language] * len(words)), pa.array(list(words.values()), pa.int64())],
                     ["word", "language", "n"],
                 )
 
@@ -140,8 +160,7 @@ def learn_languages(
     rows = stored(rows.where("text is not null"), "labelled")
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     languages = sorted(sizes)
-    tokens = [t for t in Vocabulary(read_vocabulary(tokenizer)).ids if len(t) <= PIECE_BYTES]
-    pieces = {token: place for place, token in enumerate(tokens)}
+    pieces = {token: place for place, token in enumerate(Vocabulary(read_vocabulary(tokenizer)).ids)}
     prior = np.log(np.array([sizes[x] for x in languages], float) / max(1, sum(sizes.values())))
     model = LanguageModel(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)), prior)
     if not languages:

@@ -8,6 +8,7 @@ exception phrases and the final scale are learned from labelled documents.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -25,12 +26,14 @@ LOOK_ALIKES = {
     "a": "аα", "b": "ьβ", "c": "сϲ", "e": "еєε", "h": "һ", "i": "іιı", "j": "ј", "k": "кκ", "m": "м", "n": "п",
     "o": "оοσ", "p": "рρ", "s": "ѕ", "t": "тτ", "u": "υ", "v": "ν", "x": "хχ", "y": "уγ",
 }
+#: Capitals that look like another Latin letter than their small forms do.
+CAPITALS = str.maketrans({x: latin for latin, others in {"b": "ВΒ", "h": "НΗ", "n": "Ν", "z": "Ζ", "y": "Υ", "m": "Μ"}.items() for x in others})
 #: Digits and signs by the letters that they stand for inside words.
 SIGNS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 ZERO_WIDTH = "​‌‍⁠﻿­"
 FOLD = str.maketrans(
     {x: latin for latin, others in LOOK_ALIKES.items() for x in others} | SIGNS
-    | {chr(0xFF41 + i): chr(97 + i) for i in range(26)} | dict.fromkeys(ZERO_WIDTH)
+    | dict.fromkeys(ZERO_WIDTH) | dict.fromkeys(range(0x300, 0x370))
     | {x: " " for x in "\t\n\x0b\x0c\r.,;:!?\"'()[]{}<>|/\\*&%#=+~_-`^"}
 )
 #: A term is a word or the start of a word with so many letters.
@@ -40,8 +43,14 @@ PHRASE_WORDS = 4
 
 
 def folded(text: str | None) -> str:
-    """The text in lower case with disguises undone and one blank around and between words."""
-    return f" {' '.join((text or '').lower().translate(FOLD).split())} "
+    """The text in lower case with disguises undone and one blank around and between words.
+
+    Styled letters count as plain ones, and accents are dropped.
+    """
+    plain = text or ""
+    if not plain.isascii():
+        plain = unicodedata.normalize("NFKD", plain).translate(CAPITALS)
+    return f" {' '.join(plain.lower().translate(FOLD).split())} "
 
 
 @dataclass
@@ -83,7 +92,7 @@ def _terms(text: str) -> set[str]:
     """The words of a folded text and their beginnings, each after a blank."""
     out: set[str] = set()
     for word in set(text.split()):
-        out.add(f" {word[:64]} " if len(word) <= 64 else f" {word[:64]}")
+        out.add(f" {word} ")
         out.update(f" {word[:size]}" for size in STEM_LETTERS if size <= len(word))
     return out
 

@@ -183,6 +183,7 @@ def test_toxicity_sees_through_disguises_and_spares_exceptions(spark):
     score = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(documents(spark, probes), lexicon).collect()}
     assert score[1] > 0.7 and score[3] == score[4] == score[5] == score[6] == 0
     assert toxicity.folded("grуmbl3") == " grymble "
+    assert toxicity.folded("ВАD НΝ 𝐛𝐚𝐝 bäd ＢＡＤ") == " bad hn bad bad bad "
 
 
 def test_phrases_of_harmless_documents_are_learned_as_exceptions(spark):
@@ -214,6 +215,28 @@ def test_segmentations_are_summed():
     assert np.allclose(used[:, 0], [0.06 / 0.46, 0.06 / 0.46, 0.4 / 0.46, 0])
 
 
+def test_long_words_and_pieces_match_a_plain_sum():
+    rng = random.Random(3)
+    pieces = [b"a", b"b", b" ", b" a", b"ab", b"ba", b"abab", b"a" * 15, b"ab" * 20]
+    weights = np.array([[rng.random() for _ in "xy"] for _ in pieces])
+    weights /= weights.sum(axis=0)
+    model = language.LanguageModel(["x", "y"], {p: i for i, p in enumerate(pieces)}, weights, np.zeros(2))
+    words = [b"a", b"", b"ab" * 45, b"a" * 40, *(bytes(rng.choices(b"ab", k=rng.randrange(1, 90))) for _ in range(40))]
+
+    def total(word: bytes, place: int) -> float:
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[end - len(p)] * weights[i, place] for i, p in enumerate(pieces) if word[:end].endswith(p)))
+        return sums[-1]
+
+    found = model.score_words(words)
+    assert np.allclose(found, [[np.log(total(b" " + word, place)) for place in (0, 1)] for word in words])
+    spelled = [b" " + word for word in words]
+    used = model.expected_counts(spelled, np.ones((len(words), 2)))
+    assert np.allclose(np.array([len(p) for p in pieces]) @ used, sum(map(len, spelled)))  # the pieces used cover every byte
+    assert np.isfinite(model.score_words([b"ab" * 50_000])).all()
+
+
 def test_model_scores_beat_counts_on_held_out_texts(spark):
     rng = random.Random(2)
     follow = {w: rng.sample(range(50), 3) for w in range(50)}
