@@ -9,20 +9,22 @@ from rare to frequent.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.storage import stored
+from adfunnel.llm.storage import file_system, shared_folder, stored
 
 #: Text bytes in one index segment; a longer document has a segment of its own.
 SEGMENT_BYTES = 16 << 20
-#: Words of the searched texts that one pass over the index takes along.
-PASS_WORDS = 500_000
+#: Words of the searched texts that a task holds at a time, besides a longer item.
+BLOCK_WORDS = 500_000
 #: A-Z become a-z; digits, letters and all bytes beyond ASCII stay; the rest parts words.
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -168,24 +170,51 @@ def _matches(segment: Segment, items: list[tuple[str | None, np.ndarray]], windo
     ]
 
 
-def _passes(items: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, np.ndarray]]]:
-    """The searched texts as term hashes, in blocks of bounded size."""
-    block: list[tuple[str | None, np.ndarray]] = []
-    size = 0
-    for name, value in items.select(F.col(item).cast("string"), F.col(text)).toLocalIterator():
-        words = text_words(value.encode() if value else None)
-        if words:
-            block.append((name, np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))))
-            size += len(words)
-        if size >= PASS_WORDS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _store_items(items: DataFrame, item: str, text: str, block_words: int) -> str:
+    """Write the searched texts as term hashes, in blocks of about ``block_words``, and return their folder."""
+    def block(names: list[str | None], terms: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{
+            "names": names, "lengths": np.array([len(x) for x in terms], np.int64).tobytes(), "terms": np.concatenate(terms).tobytes(),
+        }], pa.schema([("names", pa.list_(pa.string())), ("lengths", pa.binary()), ("terms", pa.binary())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: list[str | None] = []
+        terms: list[np.ndarray] = []
+        size = 0
+        for batch in batches:
+            for name, value in zip(batch.column(0), batch.column(1).cast(pa.binary()), strict=True):
+                if words := text_words(value.as_py()):
+                    names.append(name.as_py())
+                    terms.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+                    size += len(words)
+                if size >= block_words:
+                    yield block(names, terms)
+                    names, terms, size = [], [], 0
+        if names:
+            yield block(names, terms)
+
+    folder = shared_folder(items.sparkSession, "items")
+    rows = items.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
+    # Small row groups let a task read one block at a time.
+    rows.mapInArrow(run, "names array<string>, lengths binary, terms binary").write.option("parquet.block.size", 8 << 20).parquet(folder)
+    return folder
+
+
+def _stored_items(folder: str) -> Iterator[list[tuple[str | None, np.ndarray]]]:
+    """The blocks of searched texts, one after the other."""
+    system, root = file_system(folder)
+    for file in system.get_file_info(pyarrow.fs.FileSelector(root)):
+        if file.path.endswith(".parquet"):
+            with system.open_input_file(file.path) as source:
+                for batch in pyarrow.parquet.ParquetFile(source).iter_batches(1):
+                    for row in batch.to_pylist():
+                        ends = np.cumsum(np.frombuffer(row["lengths"], np.int64))
+                        yield list(zip(row["names"], np.split(np.frombuffer(row["terms"], np.uint64), ends[:-1]), strict=True))
 
 
 def find_phrases(
-    index: DataFrame, items: DataFrame, item: str = "item_id", text: str = "text", window: int = 13, slop: int = 0
+    index: DataFrame, items: DataFrame, item: str = "item_id", text: str = "text", window: int = 13, slop: int = 0,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """Documents that hold a window of ``window`` consecutive words of an item.
 
@@ -193,31 +222,26 @@ def find_phrases(
     With ``slop`` the words must follow in order with at most that many others
     between two.  Returns ``(key, items, spans)`` for each document with a match and
     each block of items: the items' ids as sorted strings, and the matched word
-    ranges.  An item with a NULL id counts in the spans only.
+An item with a NULL id counts in the spans only.
+
+    The items are stored in blocks of about ``block_words`` words, and a task holds one
+    of them at a time, so their number isn't bounded by memory.
     """
-    spark: SparkSession = index.sparkSession
-    schema = "key long, items array<string>, spans array<struct<start: long, stop: long>>"
-
-    def search(block: Iterable[tuple[str | None, np.ndarray]]) -> DataFrame:
-        sent = spark.sparkContext.broadcast(block)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = pa.schema([
-                ("key", pa.int64()), ("items", pa.list_(pa.string())),
-                ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-            ])
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    segment = Segment({name: batch.column(name)[row].as_py() for name in batch.schema.names})
-                    if found := _matches(segment, sent.value, window, slop):
-                        yield pa.RecordBatch.from_pylist(found, wanted)
+    folder = _store_items(items, item, text, block_words)
 
-        return index.mapInArrow(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = pa.schema([
+            ("key", pa.int64()), ("items", pa.list_(pa.string())),
+            ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
+        ])
+        for batch in batches:
+            for row in range(batch.num_rows):
+                segment = Segment({name: batch.column(name)[row].as_py() for name in batch.schema.names})
+                for block in _stored_items(folder):
+                    if found := _matches(segment, block, window, slop):
+                        yield pa.RecordBatch.from_pylist(found, wanted)
 
-    found = spark.createDataFrame([], schema)
-    for block in _passes(items, item, text):
-        found = found.unionAll(search(block))
-    return found
+    return index.mapInArrow(run, "key long, items array<string>, spans array<struct<start: long, stop: long>>")
 
 
 def document_lengths(index: DataFrame) -> DataFrame:

@@ -133,6 +133,14 @@ def test_contamination_counts_words_in_windows(spark):
     assert all(not out[i]["contaminated"] for i in range(6, 16))
 
 
+def test_items_in_many_blocks_are_all_found(spark):
+    index = phrases.positional_index(documents(spark, ["a b c d e", "c d", "x"]))
+    items = spark.createDataFrame([("p", "a b"), ("q", "c d"), ("r", None), ("s", "e"), ("t", "b a")], "item_id string, text string")
+    for block_words in (1, 3, 1000):
+        found = phrases.find_phrases(index, items, block_words=block_words).collect()
+        assert sorted((r["key"], x) for r in found for x in r["items"]) == [(1, "p"), (1, "q"), (1, "s"), (2, "q")]
+
+
 def test_proximity_allows_other_words_between(spark):
     index = phrases.positional_index(documents(spark, ["one x two y three", "one x x two three", "three two one"]))
     items = spark.createDataFrame([("q", "one two three")], "item_id string, text string")
