@@ -221,8 +221,8 @@ def find_phrases(
     An item with fewer words is one window; an item without words matches nothing.
     With ``slop`` the words must follow in order with at most that many others
     between two.  Returns ``(key, items, spans)`` for each document with a match and
-    each block of items: the items' ids as sorted strings, and the matched word
-An item with a NULL id counts in the spans only.
+    each block of items: the items' ids as sorted strings, and the matched word ranges.
+    An item with a NULL id counts in the spans only.
 
     The items are stored in blocks of about ``block_words`` words, and a task holds one
     of them at a time, so their number isn't bounded by memory.
