@@ -60,13 +60,62 @@ def _grouping_sets(dims: Sequence[str]) -> list[list]:
     return sets
 
 
-def _per_device(rows: DataFrame, dims: Sequence[str], measure: Column) -> DataFrame:
-    """One row per day, cell and device, before the cube multiplies rows.
+# Rows that a task expands at once.  Each becomes up to 32 cells, which should fit its memory.
+_ROWS_PER_TASK = 30_000
+# Parts of a day's devices; a device's rows are all in one part.
+_DEVICE_PARTS = 1024
 
-    A device repeats many times per cell; collapsing those repeats first means
-    the cube's expansion and shuffle work on distinct (cell, device) pairs.
+
+def _per_device(rows: DataFrame, dims: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per day, cell and device, before the cube multiplies rows."""
+    return rows.groupBy(DAY, *dims, "device_num").agg(*measures)
+
+
+def _every_subset(rows: DataFrame, dims: Sequence[str], flags: Sequence[str], sums: Sequence[str], n_rows: int) -> DataFrame:
+    """Measures of every subset of ``dims`` per day, with ``grouping_id``.
+
+    Each of ``flags`` (0 or 1) counts the devices that have it anywhere in the cell; it is 0
+    where the device is NULL.  Each of ``sums`` is added up.  ``n_rows`` is about the number
+    of rows, from which that of the tasks follows.
+
+    The last dimension is the finest.  Rows that share it and the day are dealt to one task,
+    which finishes all subsets with that dimension, so their many cells are never
+    shuffled.  The other subsets have few cells; their rows are dealt by device, and each
+    task passes on sums.
     """
-    return rows.groupBy(DAY, *dims, "device_num").agg(measure)
+    *coarse, finest = dims
+    tasks = n_rows // _ROWS_PER_TASK + 1
+    fine = _subsets(rows.repartition(tasks, DAY, finest), coarse, [finest], flags, sums, 0)
+    part = F.pmod(F.xxhash64("device_num"), F.lit(_DEVICE_PARTS))
+    parts = rows.drop(finest).withColumn("__part", part).repartition(DAY, "__part")
+    rest = _subsets(parts, coarse, ["__part"], flags, sums, 1).groupBy(DAY, "grouping_id", *coarse).agg(
+        *[F.sum(m).alias(m) for m in [*flags, *sums]]
+    )
+    return fine.unionByName(rest.withColumn(finest, F.lit(None).cast(rows.schema[finest].dataType)))
+
+
+def _subsets(
+    rows: DataFrame, dims: Sequence[str], fixed: Sequence[str], flags: Sequence[str], sums: Sequence[str], last_bit: int
+) -> DataFrame:
+    """Measures of every subset of ``dims`` within each day and ``fixed``, by which the rows are already dealt.
+
+    A device with one cell there counts once in each subset, so only devices with several
+    cells have to be told apart after the rows are multiplied.
+    """
+    within = [DAY, *fixed]
+    devices = _per_device(rows, [*fixed, *dims], *[F.max(f).alias(f) for f in flags], *[F.sum(s).alias(s) for s in sums])
+    cells = F.count(F.lit(1)).over(Window.partitionBy(*within, "device_num"))
+    ids = [mask * 2 + last_bit for mask in range(1 << len(dims))]
+    expanded = devices.withColumn("__device", F.when(cells > 1, F.col("device_num"))).select(
+        *within, *dims, "__device", *flags, *sums, F.explode(F.array(*[F.lit(i).cast("long") for i in ids])).alias("grouping_id")
+    )
+    kept = {
+        d: F.when(F.col("grouping_id").bitwiseAND(F.lit(1 << (len(dims) - i))) == 0, F.col(d)) for i, d in enumerate(dims)
+    }
+    counts = [F.sum(m).alias(m) for m in [*flags, *sums]]
+    told_apart = expanded.withColumns(kept).groupBy(*within, "grouping_id", *dims, "__device").agg(*counts)
+    once = {f: F.when(F.col("__device").isNull(), F.col(f)).otherwise(F.least(F.col(f), F.lit(1))) for f in flags}
+    return told_apart.withColumns(once).groupBy(*within, "grouping_id", *dims).agg(*counts)
 
 
 def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total: str = TOTAL_EVENTS) -> DataFrame:
@@ -77,12 +126,11 @@ def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total:
     """
     dims = list(dims)
     _total(total)
-    banded = customers.withColumn("age_range", age_band(F.col("age")))
-    devices = _per_device(banded, dims, F.count("release_session").alias("__n"))
-    cube = devices.groupingSets(_grouping_sets(dims), DAY, *dims).agg(
-        F.count_distinct("device_num").alias("__devices"), F.sum("__n").alias("__n"),
-        F.grouping_id().alias("grouping_id"),
+    rows = customers.withColumn("age_range", age_band(F.col("age"))).select(
+        DAY, *dims, "device_num", F.col("device_num").isNotNull().cast("int").alias("__devices"),
+        F.col("release_session").isNotNull().cast("int").alias("__n"),
     )
+    cube = _every_subset(rows, dims, ["__devices"], ["__n"], customers.count())
     total_col = F.col("__n") if total == TOTAL_EVENTS else F.col("__devices")
     return cube.select(
         *dims, F.col("__devices").alias("user_count"), total_col.alias("total_count"), "grouping_id", DAY

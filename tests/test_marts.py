@@ -129,3 +129,14 @@ def test_multi_day_run_equals_union_of_single_days(spark, sf001):
 def test_distinct_settlement_is_distinct_of_all(spark, sf001):
     u1, u2 = reports.bidding_detail(spark, sf001), reports.bidding_detail_distinct(spark, sf001)
     assert u1.distinct().exceptAll(u2).count() == 0 and u2.exceptAll(u1.distinct()).count() == 0
+
+
+def test_audience_cube_shuffles_rows_before_they_are_multiplied(spark, capsys):
+    _finest_cells_stay_in_their_task(marts.audience_cube(detail.customer_detail(log_rows(spark, _targets(spark, ["a", "b"])))), capsys)
+
+
+def _finest_cells_stay_in_their_task(cube, capsys):
+    capsys.readouterr()
+    cube.explain()
+    above, multiplied, _ = capsys.readouterr().out.partition("Generate explode")
+    assert multiplied and "Exchange" not in above
