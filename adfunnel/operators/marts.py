@@ -52,14 +52,6 @@ def audience_by_segment(customers: DataFrame, total: str = TOTAL_EVENTS) -> Data
     ).select(*K6, "user_count", "total_count", DAY)
 
 
-def _grouping_sets(dims: Sequence[str]) -> list[list]:
-    """Every subset of ``dims``, each with the day, as grouping sets."""
-    sets = []
-    for mask in range(1 << len(dims)):
-        sets.append([F.col(DAY)] + [F.col(d) for i, d in enumerate(dims) if mask & (1 << i)])
-    return sets
-
-
 # Rows that a task expands at once.  Each becomes up to 32 cells, which should fit its memory.
 _ROWS_PER_TASK = 30_000
 # Parts of a day's devices; a device's rows are all in one part.
@@ -220,23 +212,15 @@ def exposure_cube(events: DataFrame, dims: Sequence[str] = tuple(K6)) -> DataFra
     for c in [DAY, *K3]:
         same_cell = same_cell & F.col(c).eqNullSafe(F.col(f"__{c}"))
     counts = (F.col("__audience") == _TARGETED) & F.concat(*K3).isNotNull()
+    known = F.col("device_num").isNotNull()
+    targeted = F.col("__stages").bitwiseAND(_TARGETED) > 0
+    shown = counts & (F.col("__stages").bitwiseAND(_SHOWN) > 0)
     rows = devices.join(cells, same_cell).select(
         DAY, *dims, "device_num",
-        (F.col("__stages").bitwiseAND(_TARGETED) > 0).alias("__targeted"),
-        (counts & (F.col("__stages").bitwiseAND(_SHOWN) > 0)).alias("__shown"),
+        *[F.coalesce(c, F.lit(False)).cast("int").alias(name) for name, c in
+          {"user_count": known & targeted, "exposure_count": known & shown, "__reached": shown}.items()],
     )
-    # With the device in every grouping set, the second aggregation only has to add up.
-    sets = [[F.col("device_num"), *s] for s in _grouping_sets(dims)]
-    per_cell = rows.groupingSets(sets, DAY, "device_num", *dims).agg(
-        F.max("__targeted").alias("__targeted"), F.max("__shown").alias("__shown"),
-        F.grouping_id().alias("grouping_id"),
-    )
-    known = F.col("device_num").isNotNull()
-    cube = per_cell.groupBy(DAY, "grouping_id", *dims).agg(
-        F.count_if(known & F.col("__targeted")).alias("user_count"),
-        F.count_if(known & F.col("__shown")).alias("exposure_count"),
-        F.max("__shown").alias("__reached"),
-    ).where("__reached")
+    cube = _every_subset(rows, dims, ["user_count", "exposure_count"], ["__reached"], events.count()).where("__reached > 0")
     return _rate(cube).select(*dims, "exposure_count", "exposure_rates", "grouping_id", DAY)
 
 

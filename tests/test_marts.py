@@ -140,3 +140,8 @@ def _finest_cells_stay_in_their_task(cube, capsys):
     cube.explain()
     above, multiplied, _ = capsys.readouterr().out.partition("Generate explode")
     assert multiplied and "Exchange" not in above
+
+
+def test_exposure_cube_shuffles_rows_before_they_are_multiplied(spark, capsys):
+    log = log_rows(spark, _targets(spark, ["a", "b"]) + _targets(spark, ["a"], status="03"))
+    _finest_cells_stay_in_their_task(marts.exposure_cube(detail.profiled_events(log)), capsys)
