@@ -122,7 +122,9 @@ def audience_cube(customers: DataFrame, dims: Sequence[str] = tuple(K6), total:
         DAY, *dims, "device_num", F.col("device_num").isNotNull().cast("int").alias("__devices"),
         F.col("release_session").isNotNull().cast("int").alias("__n"),
     )
-    cube = _every_subset(rows, dims, ["__devices"], ["__n"], customers.count())
+    # Both parts of the cube use this result's shuffle, so the customers are read once.
+    devices = _per_device(rows, dims, F.max("__devices").alias("__devices"), F.sum("__n").alias("__n"))
+    cube = _every_subset(devices, dims, ["__devices"], ["__n"], customers.count())
     total_col = F.col("__n") if total == TOTAL_EVENTS else F.col("__devices")
     return cube.select(
         *dims, F.col("__devices").alias("user_count"), total_col.alias("total_count"), "grouping_id", DAY
