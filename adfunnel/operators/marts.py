@@ -73,17 +73,19 @@ def _every_subset(rows: DataFrame, dims: Sequence[str], flags: Sequence[str], su
     The last dimension is the finest.  Rows that share it and the day are dealt to one task,
     which finishes all subsets with that dimension, so their many cells are never
     shuffled.  The other subsets have few cells; their rows are dealt by device, and each
-    task passes on sums.
+    task passes on sums.  Each task ends with the cells of few days, so the result can be
+    stored by day as it lies.
     """
     *coarse, finest = dims
     tasks = n_rows // _ROWS_PER_TASK + 1
-    fine = _subsets(rows.repartition(tasks, DAY, finest), coarse, [finest], flags, sums, 0)
+    fine = _subsets(rows.repartitionByRange(tasks, DAY, finest), coarse, [finest], flags, sums, 0)
     part = F.pmod(F.xxhash64("device_num"), F.lit(_DEVICE_PARTS))
     parts = rows.drop(finest).withColumn("__part", part).repartition(DAY, "__part")
     rest = _subsets(parts, coarse, ["__part"], flags, sums, 1).groupBy(DAY, "grouping_id", *coarse).agg(
         *[F.sum(m).alias(m) for m in [*flags, *sums]]
     )
-    return fine.unionByName(rest.withColumn(finest, F.lit(None).cast(rows.schema[finest].dataType)))
+    rest = rest.withColumn(finest, F.lit(None).cast(rows.schema[finest].dataType))
+    return fine.unionByName(rest.hint("rebalance", DAY))
 
 
 def _subsets(

@@ -26,6 +26,8 @@ RAW_LOG = "funnel_raw.session_log"
 RAW_CLUSTER = ["release_status", "release_session"]
 # Each day of this table continues the totals of the day before.
 REGISTRATION_TOTALS = "funnel_mart.registrations_to_date"
+# Their many rows leave the tasks that compute them day by day, and are written there.
+CUBES = {"funnel_mart.audience_cube", "funnel_mart.exposure_cube"}
 # Property of the raw table that tells which landed log it holds.
 LANDED = "adfunnel.landed"
 
@@ -203,7 +205,9 @@ def backfill_days(
         if table == REGISTRATION_TOTALS and wanted:
             wanted = _days_to_continue(wh, wanted)
         inputs = {day: _marks(states, table, day, variant) for day in wanted}
-        cleared[table] = publish_days(build(wh, wanted), wh.table(table), wanted, inputs=inputs) if wanted else []
+        cleared[table] = publish_days(
+            build(wh, wanted), wh.table(table), wanted, rebalance=table not in CUBES, inputs=inputs
+        ) if wanted else []
     return cleared
 
 

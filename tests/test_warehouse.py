@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -288,3 +290,31 @@ def test_backfill_stores_the_variant_asked_for(spark, wh):
     assert stored() == ("110105", 1, 1)
     with pytest.raises(KeyError):
         pipelines.backfill(wh, "exposure", day, day, variants=["no such variant"])
+
+
+def _shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_writes_leave_no_shuffle_files(spark, wh):
+    rows = detail.customer_detail(_log(spark, {"20240301": ["a", "b"], "20240302": ["c"]}))
+    before = _shuffle_files(spark)
+    W.overwrite_partitions(rows, wh.table("customers"))
+    until = time.time() + 20
+    while (left := _shuffle_files(spark) - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left
+    assert wh.read("customers").count() == 3
+
+
+def test_cubes_are_stored_in_few_files(spark, wh):
+    days = [f"202403{day:02d}" for day in range(1, 11)]
+    pipelines.load_log(wh, _log(spark, {day: [f"{day}-{i}" for i in range(20)] for day in days}))
+    for subject in ("customer", "customer_marts"):
+        pipelines.backfill_days(wh, subject, days)
+    cube = wh.read("audience_cube")
+    assert _days(cube) == days
+    assert [r[0] for r in cube.where("grouping_id = 63").select("user_count").collect()] == [20] * 10
+    # One task holds all cells of the area codes here, and the others are gathered by day.
+    assert len(cube.inputFiles()) <= 2 * len(days)
