@@ -1,10 +1,10 @@
 """Training examples from conversations: one for each assistant turn, with all turns before it as context.
 
-Each turn is formatted once, as a piece of text between control strings.  An example
-names the piece that ends it; its text is the conversation's pieces up to there, and
-only the last reply in it is trainable.  Storing the examples this way takes space in
-proportion to the conversations.  Written out, the contexts of a conversation take the
-square of its length; :func:`example_texts` does that where it is wanted.
+Each turn is formatted once, as a piece of text between control strings.  An example's
+text is the conversation's pieces up to a reply, and only that reply is trainable.
+Contexts are written out, so examples hold text in proportion to the square of a
+conversation's length.  They lie in order, where each repeats the one before, so they
+compress well.
 
 Control strings inside roles and texts get a guard character after their first
 character, so a tokenizer can't take them for control strings, and reading removes it.
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm.storage import stored
@@ -29,6 +29,8 @@ CONTROLS = (START, MIDDLE, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INS
 GUARD = "\u2060"
 _FIRST, _REST = r"([<\[])", "|".join(re.escape(c[1:]) for c in CONTROLS)
 _ESCAPED = re.compile(f"{_FIRST}{GUARD}(?={GUARD}*(?:{_REST}))")
+#: Examples in a row group.  Spark reads no batch beyond one, so long texts don't pile up in memory.
+GROUP_ROWS = 32
 DIGESTS = {
     "conversation": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
     "loss_sha256": pa.string(), "formatted_chars": pa.int64(),
@@ -66,39 +68,57 @@ def format_turns(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
 
 def examples(pieces: DataFrame) -> DataFrame:
-    """One example for each reply: ``(conversation, place, reply_start, reply_chars)``.
+    """Write one example for each reply, with every earlier piece of its conversation as context.
 
-    Its context is every piece of the conversation with a lower ``place``.
+    Gives ``(conversation, place, text, new_start, loss_start, loss_chars)``.  The loss span
+    is the reply within ``text``; turns that no earlier example has begin at ``new_start``.
     """
-    return pieces.where("reply_start is not null").select("conversation", "place", "reply_start", "reply_chars")
+    return stored(_written(pieces, F.col("reply_start").isNotNull()), "examples", {"parquet.block.row.count.limit": GROUP_ROWS})
 
 
 def example_texts(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Write out examples: ``(conversation, place, text, loss_start, loss_chars)``, the span within ``text``."""
-    last = wanted.select("conversation", F.col("place").alias("last"), "reply_start", "reply_chars")
-    context = F.array_sort(F.collect_list(F.struct("place", "piece")))["piece"]
+    """The examples that end at the ``conversation`` and ``place`` of ``wanted``, in the form of :func:`examples`."""
+    ends = wanted.select(F.col("conversation").alias("within"), F.col("place").alias("end")).distinct()
+    at_end = (F.col("place") == F.col("end")) & F.col("conversation").eqNullSafe(F.col("within"))
+    return _written(pieces.join(ends, at_end, "left"), F.col("end").isNotNull())
+
+
+def _written(pieces: DataFrame, ends: Column) -> DataFrame:
+    """An example for each piece where ``ends`` holds."""
+    turns = Window.partitionBy("conversation").orderBy("place")
+    so_far = turns.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = turns.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        last.join(pieces.select("conversation", "place", "piece"), F.expr("place <= last") & last["conversation"].eqNullSafe(pieces["conversation"]))
-        .groupBy(last["conversation"], "last", "reply_start", "reply_chars").agg(context.alias("context"))
+        pieces.withColumn("ends", ends).withColumn("size", F.sum(F.char_length("piece")).over(so_far))
+        .withColumns({
+            "context": F.collect_list("piece").over(so_far),
+            "new_start": F.coalesce(F.max(F.when(F.col("ends"), F.col("size"))).over(before), F.lit(0)),
+        })
+        .where("ends")
         .select(
-            "conversation", F.col("last").alias("place"), F.array_join("context", "").alias("text"),
-            (F.char_length(F.array_join(F.slice("context", 1, F.size("context") - 1), "")) + F.col("reply_start")).alias("loss_start"),
+            "conversation", "place", F.array_join("context", "").alias("text"), F.col("new_start").cast("int"),
+            (F.col("size") - F.char_length("piece") + F.col("reply_start")).cast("int").alias("loss_start"),
             F.col("reply_chars").alias("loss_chars"),
         )
     )
 
 
 def read_back(wanted: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Digests of each conversation as its pieces and examples give it back.
+    """Digests of each conversation as its examples give it back; turns after the last reply come from ``pieces``.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn;
     ``loss_sha256`` all trainable text, and ``loss_chars`` counts its characters.
-    A task reads its conversations turn by turn and holds one batch at a time.
+    Each example passes on its reply and its new turns only, so what is shuffled stays in
+    proportion to the conversations.  A task holds one batch at a time.
     """
-    rows = pieces.select("conversation", "place", "piece", F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("chars"))
-    ends = wanted.select("conversation", "place", F.lit(None).cast("string"), "reply_start", "reply_chars")
-    order = [F.col("conversation"), F.col("place"), F.col("piece").asc_nulls_last()]
-    return rows.unionAll(ends).repartition("conversation").sortWithinPartitions(*order).mapInArrow(
+    learned = wanted.select(
+        "conversation", "place", F.expr("substring(text, new_start + 1)").alias("turns"),
+        F.expr("substring(text, loss_start + 1, loss_chars)").alias("reply"),
+    )
+    last = wanted.groupBy(F.col("conversation").alias("within")).agg(F.max("place").alias("last"))
+    rest = pieces.join(last, F.col("conversation").eqNullSafe(F.col("within")), "left").where("last is null or place > last")
+    rows = learned.unionAll(rest.select("conversation", "place", "piece", F.lit(None).cast("string")))
+    return rows.repartition("conversation").sortWithinPartitions("conversation", "place").mapInArrow(
         _digests, "conversation long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
 
@@ -108,11 +128,12 @@ class _Conversation:
         self.key, self.n_turns, self.loss_chars, self.formatted_chars = key, 0, 0, 0
         self.turns, self.loss = sha256(), sha256()
 
-    def add(self, piece: str) -> None:
-        role, said = piece[len(START):-len(END)].split(MIDDLE)
-        self.turns.update(f"{unescape(role)}\n{unescape(said)}\n".encode())
-        self.n_turns += 1
-        self.formatted_chars += len(piece)
+    def add(self, turns: str) -> None:
+        for piece in turns.split(END)[:-1]:
+            role, said = piece[len(START):].split(MIDDLE)
+            self.turns.update(f"{unescape(role)}\n{unescape(said)}\n".encode())
+            self.n_turns += 1
+        self.formatted_chars += len(turns)
 
     def learn(self, reply: str) -> None:
         self.loss.update(unescape(reply).encode())
@@ -125,18 +146,16 @@ class _Conversation:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema(DIGESTS)
-    now, piece = None, ""
+    now = None
     for batch in batches:
         done = []
         for row in batch.to_pylist():
             if now is None or now.key != row["conversation"]:
                 done += [now.row()] if now else []
                 now = _Conversation(row["conversation"])
-            if row["piece"] is None:
-                now.learn(piece[row["start"]:row["start"] + row["chars"]])
-            else:
-                piece = row["piece"]
-                now.add(piece)
+            now.add(row["turns"])
+            if row["reply"] is not None:
+                now.learn(row["reply"])
         yield pa.RecordBatch.from_pylist(done, schema)
     if now:
         yield pa.RecordBatch.from_pylist([now.row()], schema)

@@ -52,6 +52,20 @@ def test_each_reply_has_all_earlier_turns_as_context(spark):
     assert out[1]["text"] == whole and whole.startswith(out[0]["text"])
 
 
+def test_examples_are_stored_with_their_whole_context(spark):
+    roles = ["system", "user", "assistant", "assistant", "user", "assistant", "user"]
+    rows = [(key, t, role, f"{key} says {t} é") for key in (1, None) for t, role in enumerate(roles)]
+    pieces = chat.format_turns(said(spark, rows))
+    out = chat.examples(pieces)
+    assert out.inputFiles()
+    for key in (1, None):
+        turns = [f"{chat.START}{role}{chat.MIDDLE}{text}{chat.END}" for k, _, role, text in rows if k == key]
+        found = sorted((r for r in out.collect() if r["conversation"] == key), key=lambda r: r["place"])
+        assert [r["text"] for r in found] == ["".join(turns[:n]) for n in (3, 4, 6)]
+        assert [r["text"][r["new_start"]:] for r in found] == ["".join(turns[a:b]) for a, b in ((0, 3), (3, 4), (4, 6))]
+        assert [r["text"][r["loss_start"]:][:r["loss_chars"]] for r in found] == [f"{key} says {t} é" for t in (2, 3, 5)]
+
+
 def test_no_conversations(spark):
     pieces = chat.format_turns(said(spark, []))
     assert chat.read_back(chat.examples(pieces), pieces).count() == 0
